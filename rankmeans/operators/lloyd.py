@@ -284,3 +284,91 @@ def fit_vectors(data: DataFrame, cols: Sequence[str | Column], k: int = 3, **kw)
     """All-columns job: Euclidean distance, ``all_columns`` seed rule by default."""
     kw.setdefault("rule", "all_columns")
     return fit_points(data, cols, k, **kw)
+
+
+def rank_seeds_many(
+    table: DataFrame, dims: int, n: int, specs: dict[int, tuple[int, str]]
+) -> dict[int, list[tuple[int, list[float]]]]:
+    """Rank seeds for several ``fit_id -> (k, rule)`` on one point table, in one query."""
+    spark = table.sparkSession
+    fcols = [f"f{i}" for i in range(dims)]
+    if dims == 1:
+        counts = table.select(F.lit(0).alias("dim"), F.col("f0").alias("value"), F.col("w").alias("cnt"))
+    else:
+        counts = long_values(table, [], fcols, "w")
+    ranks = {fid: seeding.seed_ranks(n, k, rule) for fid, (k, rule) in specs.items()}
+    wanted = spark.createDataFrame(
+        [(d, fid, j, r) for fid, rs in ranks.items() for d in range(dims) for j, r in enumerate(rs)],
+        "dim int, fit_id int, seed_no int, rank bigint",
+    )
+    out = {fid: {j: [math.nan] * dims for j in range(len(rs))} for fid, rs in ranks.items()}
+    for r in rank_intervals(counts, ["dim"], wanted).collect():
+        out[r["fit_id"]][r["seed_no"]][r["dim"]] = float(r["value"])
+    return {fid: sorted(seeds.items()) for fid, seeds in out.items()}
+
+
+def iterate_many(
+    table: DataFrame,
+    dims: int,
+    starts: dict[int, Sequence[tuple[int, Sequence[float]]]],
+    max_iter: int | None = None,
+    tol: float = DEFAULT_TOL,
+) -> dict[int, tuple[list[Cluster], int, bool]]:
+    """Run several fits over the same cached points together.
+
+    Each point is assigned once per active fit inside one projection (an
+    array of per-fit nearest centroids, exploded before a partial aggregate),
+    so all fits share every scan and each round is a single action.  A fit
+    that stops moving leaves the expression.
+    """
+    fcols = [F.col(f"f{i}") for i in range(dims)]
+    cents = {fid: list(s) for fid, s in starts.items()}
+    done: dict[int, tuple[list[Cluster], int, bool]] = {}
+    rnd = 0
+    while len(done) < len(cents):
+        rnd += 1
+        active = [fid for fid in cents if fid not in done]
+        picks = F.array(
+            *[F.struct(F.lit(fid).alias("fit_id"), (-nearest(fcols, cents[fid])["nid"]).alias("cluster_id")) for fid in active]
+        )
+        assigned = table.select(F.explode(picks).alias("_p"), *fcols, "w").select("_p.fit_id", "_p.cluster_id", *fcols, "w")
+        rows = assigned.groupBy("fit_id", "cluster_id").agg(
+            F.sum("w").alias("n"),
+            *[F.sum(F.col(f"f{i}") * F.col("w")).alias(f"s{i}") for i in range(dims)],
+            *[F.min(f"f{i}").alias(f"lo{i}") for i in range(dims)],
+            *[F.max(f"f{i}").alias(f"hi{i}") for i in range(dims)],
+        ).collect()
+        by_fit: dict[int, list[Cluster]] = {fid: [] for fid in active}
+        for r in sorted(rows, key=lambda r: (r["fit_id"], r["cluster_id"])):
+            n = int(r["n"])
+            by_fit[r["fit_id"]].append(
+                Cluster(
+                    int(r["cluster_id"]),
+                    [r[f"s{i}"] / n for i in range(dims)],
+                    n,
+                    [r[f"lo{i}"] for i in range(dims)],
+                    [r[f"hi{i}"] for i in range(dims)],
+                )
+            )
+        for fid in active:
+            new = by_fit[fid]
+            moved = changed(cents[fid], new, tol)
+            cents[fid] = [(c.cluster_id, c.centroid) for c in new]
+            if not moved:
+                done[fid] = (new, rnd, True)
+            elif max_iter is not None and rnd >= max_iter:
+                done[fid] = (new, rnd, False)
+    return done
+
+
+def squared_error_many(table: DataFrame, dims: int, fits: dict[int, Sequence[tuple[int, Sequence[float]]]]) -> dict[int, float]:
+    """Sum over points of the squared distance to the nearest centroid, for several fits in one pass."""
+    fcols = [F.col(f"f{i}") for i in range(dims)]
+    per = F.array(*[F.struct(F.lit(fid).alias("fit_id"), nearest(fcols, c)["d"].alias("d")) for fid, c in fits.items()])
+    rows = (
+        table.select(F.explode(per).alias("_p"), "w")
+        .groupBy("_p.fit_id")
+        .agg(F.sum(F.col("_p.d") * F.col("_p.d") * F.col("w")).alias("sse"))
+        .collect()
+    )
+    return {r["fit_id"]: float(r["sse"]) for r in rows}

@@ -37,3 +37,52 @@ def keep(df: DataFrame) -> DataFrame:
     from the source scan, so a lost executor costs a recomputation, not the job.
     """
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly below ``path`` (empty when it does not exist)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
+
+
+def write_small_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file (a commit marker); fails if it already exists."""
+    fs, p = _fs(spark, path)
+    out = fs.create(p, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_small_text(spark: SparkSession, path: str) -> str:
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        jvm = spark.sparkContext._jvm
+        return str(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+
+
+def rename(spark: SparkSession, src: str, dst: str) -> None:
+    """Move a folder this run wrote into place; fails if ``dst`` exists."""
+    fs, s = _fs(spark, src)
+    _, d = _fs(spark, dst)
+    if fs.exists(d):
+        raise FileExistsError(dst)
+    if not fs.rename(s, d):
+        raise OSError(f"could not move {src} to {dst}")
