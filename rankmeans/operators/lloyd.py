@@ -34,6 +34,10 @@ from rankmeans.session import keep
 
 DEFAULT_TOL = 1e-9
 
+# Rows per task of a cached point table; small tables are coalesced so that a
+# round over a few thousand distinct values is not split into many tiny tasks.
+ROWS_PER_TASK = 500_000
+
 
 @dataclass
 class Cluster:
@@ -161,7 +165,18 @@ def prepare_points(
     if stats["bad"]:
         table.unpersist()
         raise ValueError(f"{stats['bad']} points have a null, NaN or infinite coordinate")
-    return table, int(stats["n"] or 0), int(stats["rows"])
+    return right_size(table, int(stats["rows"])), int(stats["n"] or 0), int(stats["rows"])
+
+
+def right_size(table: DataFrame, rows: int) -> DataFrame:
+    """Fewer partitions for a small cached table; large tables keep their parallelism."""
+    want = max(1, -(-rows // ROWS_PER_TASK))
+    if want < table.rdd.getNumPartitions():
+        small = keep(table.coalesce(want))
+        small.count()
+        table.unpersist()
+        return small
+    return table
 
 
 def rank_seeds(table: DataFrame, dims: int, n: int, k: int, rule: str) -> tuple[list[int], list[tuple[int, list[float]]]]:
