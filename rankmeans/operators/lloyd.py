@@ -36,7 +36,7 @@ DEFAULT_TOL = 1e-9
 
 # Rows per task of a cached point table; small tables are coalesced so that a
 # round over a few thousand distinct values is not split into many tiny tasks.
-ROWS_PER_TASK = 500_000
+ROWS_PER_TASK = 100_000
 
 
 @dataclass
@@ -187,11 +187,13 @@ def rank_seeds(table: DataFrame, dims: int, n: int, k: int, rule: str) -> tuple[
     if dims == 1:
         counts = table.select(F.lit(0).alias("dim"), F.col("f0").alias("value"), F.col("w").alias("cnt"))
     else:
-        counts = long_values(table, [], fcols, "w")
+        counts = keep(long_values(table, [], fcols, "w"))
     wanted = spark.createDataFrame(
         [(d, j, r) for d in range(dims) for j, r in enumerate(ranks)], "dim int, seed_no int, rank bigint"
     )
     got = rank_intervals(counts, ["dim"], wanted).collect()
+    if dims > 1:
+        counts.unpersist()
     coords: dict[int, list[float]] = {j: [math.nan] * dims for j in range(len(ranks))}
     for r in got:
         coords[r["seed_no"]][r["dim"]] = float(r["value"])

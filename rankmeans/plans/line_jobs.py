@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rankmeans.operators.lloyd import FitResult, fit_points
+from rankmeans.operators.lloyd import FitResult, fit_points, iterate_many, prepare_points, squared_error_many
 from rankmeans.plans.common import DEFAULT_COLUMN, DEFAULT_K, NINE, deduped_lines, run_dir
 from rankmeans.session import keep
 from rankmeans.sources import lines as L
-from rankmeans.sources.text import scalar_export_lines, vector_export_lines, write_lines
+from rankmeans.sources.text import export_scalar, export_vector
 
 TOP_K = 10
 
@@ -39,8 +39,7 @@ def run_one_column(
         if out_dir is not None:
             L.column_rejects(lines, index).write.mode("errorifexists").parquet(f"{out_dir}/rejects")
             labelled = res.label(counts, ["x"])
-            export = scalar_export_lines(labelled, [(c.cluster_id, c.centroid[0]) for c in res.clusters], weight="cnt")
-            write_lines(export, f"{out_dir}/export")
+            export_scalar(labelled, [(c.cluster_id, c.centroid[0]) for c in res.clusters], f"{out_dir}/export", weight="cnt")
     finally:
         counts.unpersist()
         lines.unpersist()
@@ -60,7 +59,7 @@ def run_all_columns(
                 "errorifexists"
             ).parquet(f"{out_dir}/rejects")
             labelled = res.label(pts, NINE)
-            write_lines(vector_export_lines(labelled, NINE, res.centroids()), f"{out_dir}/export")
+            export_vector(labelled, NINE, res.centroids(), f"{out_dir}/export")
     finally:
         judged.unpersist()
     return res
@@ -184,3 +183,33 @@ def approx_cluster_medians(spark: SparkSession, data_dir: str, accuracy: int = 1
     finally:
         lines.unpersist()
     return spark.createDataFrame(rows, "cluster_id int, n_members bigint, q25 double, q50 double, q75 double")
+
+
+RESTARTS = 5
+RESTART_SEED = 101
+
+
+def random_starts(table: DataFrame, dims: int, k: int, seed: int) -> list[tuple[int, list[float]]]:
+    """``k`` points drawn by a hash order of the points; a top-k, never a full sort."""
+    fcols = [f"f{i}" for i in range(dims)]
+    key = F.xxhash64(F.lit(seed), *[F.col(c) for c in fcols])
+    rows = table.orderBy(key, *fcols).limit(k).collect()
+    return [(j, [float(r[c]) for c in fcols]) for j, r in enumerate(rows)]
+
+
+def kmeans_random_restarts(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, restarts: int = RESTARTS) -> DataFrame:
+    """Several fits of the nine-number lines from random starting points, run together; keep the lowest error."""
+    pts = L.row_points(deduped_lines(spark, data_dir))
+    table, _, _ = prepare_points(pts, NINE)
+    try:
+        starts = {r: random_starts(table, 9, k, RESTART_SEED + r) for r in range(restarts)}
+        fits = iterate_many(table, 9, starts)
+        sse = squared_error_many(table, 9, {r: [(c.cluster_id, c.centroid) for c in fits[r][0]] for r in fits})
+    finally:
+        table.unpersist()
+    best = min(sse, key=lambda r: (sse[r], r))
+    rows = [(best, c.cluster_id, c.centroid, c.n_members, sse[best], fits[best][1]) for c in fits[best][0]]
+    return spark.createDataFrame(
+        rows, "restart int, cluster_id int, centroid array<double>, n_members bigint, inertia double, rounds int"
+    )
+
