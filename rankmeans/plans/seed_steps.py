@@ -181,3 +181,34 @@ def match_centroids_scalar(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_centroids_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     first, second = _two_rounds(nine_field_points(spark, data_dir), NINE, _vector_seeds(spark, data_dir))
     return compare.match_centroids_vector(_centroid_frame(spark, second, False), _centroid_frame(spark, first, False))
+
+
+# Reference SQL (DuckDB dialect) for the exact rank queries; the tests compare with it.
+
+FIELD_ONE_POINTS_SQL = """
+    SELECT trim(string_split(regexp_replace(value, ',+$', ''), ',')[2], ' \t\r')::FLOAT::DOUBLE AS x
+    FROM (
+        SELECT value, row_number() OVER (PARTITION BY batch_id, line_no ORDER BY arrived_at DESC, value DESC) AS rn
+        FROM hr_lines)
+    WHERE rn = 1
+      AND len(string_split(regexp_replace(value, ',+$', ''), ',')) > 1
+      AND regexp_matches(string_split(regexp_replace(value, ',+$', ''), ',')[2],
+                         '^[ \t\r]*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[ \t\r]*\\z')
+"""
+
+SECTION_SIZE_SQL = f"""
+    WITH n AS (SELECT count(*) AS n FROM ({FIELD_ONE_POINTS_SQL})),
+    k AS (SELECT unnest(range(1, 11)) AS k)
+    SELECT k::INT AS k, n, n // k AS s, ((n + n // k - 1) // (n // k))::BIGINT AS scalar_seeds,
+           (CASE WHEN k = 1 THEN 1 ELSE (n - 1) // (n // k) END)::BIGINT AS vector_seeds
+    FROM n, k
+"""
+
+SEED_SCALAR_SQL = f"""
+    WITH p AS (SELECT x, row_number() OVER (ORDER BY x) - 1 AS r FROM ({FIELD_ONE_POINTS_SQL})),
+    n AS (SELECT count(*) AS n, count(*) // 3 AS s FROM p),
+    m AS (SELECT n, s, (n + s - 1) // s AS m FROM n),
+    j AS (SELECT unnest(range(m)) AS j, n, s, m FROM m),
+    ranks AS (SELECT j, CASE WHEN j = 0 THEN s // 2 ELSE n - (m - j) * s + s // 2 END AS r FROM j)
+    SELECT j::INT AS seed_no, ranks.r::BIGINT AS rank, x AS value FROM ranks JOIN p USING (r)
+"""

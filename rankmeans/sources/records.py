@@ -72,3 +72,12 @@ def feature_points(current: DataFrame) -> DataFrame:
     return current.where(cond).select(
         "*", *[F.col(c).cast("double").alias(f"f{i}") for i, c in enumerate(RECORD_FEATURES)]
     )
+
+
+# Reference SQL (DuckDB dialect) for the current-records table.
+LATEST_RECORDS_SQL = """
+    SELECT record_id, version, unit_id, self_score, eval_score, projects, monthly_hours, tenure_years,
+           incident, left_flag, promoted, pay_band, updated_at
+    FROM (SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY version DESC) AS rn FROM hr_records)
+    WHERE rn = 1
+"""
