@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from rankmeans.functions.nearest import nearest
 from rankmeans.operators import lloyd
-from rankmeans.operators.ranks import running_totals
+from rankmeans.operators.quality import mean_silhouette_1d
 from rankmeans.plans.common import DEFAULT_K, current_records, read_table, run_dir, table_path
-from rankmeans.session import keep
 from rankmeans.sources import records as R
 from rankmeans.sources.current_table import CurrentTable
 
@@ -103,44 +102,10 @@ def unit_cluster_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silhouette_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact mean silhouette of the one-dimensional evaluation-score clustering.
-
-    For absolute distance, the summed distance from ``v`` to a cluster is
-    ``v * below - sum_below + sum_above - v * above``, so prefix sums over each
-    cluster's distinct values replace the all-pairs computation.
-    """
+    """Exact mean silhouette of the evaluation-score clustering of current records."""
     pts, res = _eval_fit(spark, data_dir)
-    counts = keep(pts.groupBy("x").agg(F.count(F.lit(1)).alias("w")))
-    try:
-        labelled = res.label(counts, ["x"]).select("x", "w", "cluster_id")
-        ids = [c.cluster_id for c in res.clusters]
-        n_of = F.create_map(*[e for c in res.clusters for e in (F.lit(c.cluster_id), F.lit(c.n_members))])
-        s_of = F.create_map(*[e for c in res.clusters for e in (F.lit(c.cluster_id), F.lit(c.centroid[0] * c.n_members))])
-        members = labelled.select(
-            F.col("cluster_id").alias("c"), F.col("x").alias("value"), F.lit(0).alias("q"),
-            F.col("w").cast("double").alias("mw"), (F.col("x") * F.col("w")).alias("mwy"),
-            F.lit(None).cast("int").alias("own"), F.lit(0).cast("long").alias("qw"),
-        )
-        queries = labelled.select(
-            F.explode(F.array(*[F.lit(i) for i in ids])).alias("c"), F.col("x").alias("value"), F.lit(1).alias("q"),
-            F.lit(0.0).alias("mw"), F.lit(0.0).alias("mwy"), F.col("cluster_id").alias("own"), F.col("w").alias("qw"),
-        )
-        cum = running_totals(members.unionByName(queries), ["c"], ["value", "q"], "value", ["mw", "mwy"])
-        v, bw, bs = F.col("value"), F.col("cum_mw"), F.col("cum_mwy")
-        total_n, total_s = n_of[F.col("c")].cast("double"), s_of[F.col("c")]
-        dist = v * bw - bs + (total_s - bs) - v * (total_n - bw)
-        q = cum.where(F.col("q") == 1).select("value", "own", "qw", "c", dist.alias("sd"), total_n.alias("nc"))
-        per = q.groupBy("value", "own", "qw").agg(
-            F.max(F.when(F.col("c") == F.col("own"), F.when(F.col("nc") > 1, F.col("sd") / (F.col("nc") - 1)).otherwise(0.0))).alias("a"),
-            F.min(F.when(F.col("c") != F.col("own"), F.col("sd") / F.col("nc"))).alias("b"),
-        )
-        top = F.greatest("a", "b")
-        sil = F.when(F.col("b").isNull() | (top == 0), F.lit(0.0)).otherwise((F.col("b") - F.col("a")) / top)
-        out = per.agg(F.sum("qw").cast("long").alias("n_points"), (F.sum(sil * F.col("qw")) / F.sum("qw")).alias("mean_silhouette"))
-        row = out.first()
-    finally:
-        counts.unpersist()
-    return spark.createDataFrame([(row["n_points"], row["mean_silhouette"])], "n_points bigint, mean_silhouette double")
+    n, mean = mean_silhouette_1d(pts, "x", res)
+    return spark.createDataFrame([(n, mean)], "n_points bigint, mean_silhouette double")
 
 
 def kmeans_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
