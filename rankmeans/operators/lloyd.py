@@ -149,15 +149,26 @@ def prepare_points(
     for f in fcols:
         bad = bad | _bad_value(F.col(f))
     if collapse == "auto" and dims > 1:
-        stats = pts.agg(
+        # Cache the projected points first so upstream work (parsing, the
+        # de-duplication shuffle) runs once, then decide from a sketch whether
+        # collapsing equal points pays.
+        raw = keep(pts)
+        stats = raw.agg(
             F.count(F.lit(1)).alias("rows"),
             F.approx_count_distinct(F.xxhash64(*fcols)).alias("distinct"),
             F.count_if(bad).alias("bad"),
         ).first()
         if stats["bad"]:
+            raw.unpersist()
             raise ValueError(f"{stats['bad']} points have a null, NaN or infinite coordinate")
-        collapse = stats["distinct"] < 0.5 * stats["rows"]
-    elif collapse == "auto":
+        if stats["distinct"] >= 0.5 * stats["rows"]:
+            n = raw.agg(F.sum("w")).first()[0]
+            return right_size(raw, int(stats["rows"])), int(n or 0), int(stats["rows"])
+        table = keep(raw.groupBy(*fcols).agg(F.sum("w").alias("w")))
+        stats = table.agg(F.sum("w").alias("n"), F.count(F.lit(1)).alias("rows"), F.count_if(bad).alias("bad")).first()
+        raw.unpersist()
+        return right_size(table, int(stats["rows"])), int(stats["n"] or 0), int(stats["rows"])
+    if collapse == "auto":
         collapse = True
     table = pts.groupBy(*fcols).agg(F.sum("w").alias("w")) if collapse else pts
     table = keep(table)

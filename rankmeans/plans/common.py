@@ -37,8 +37,12 @@ def nine_field_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.row_points(deduped_lines(spark, data_dir))
 
 
-def current_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.latest_versions(R.read_records(spark, table_path(data_dir, "hr_records")))
+def current_records(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Newest version of every record; with ``columns``, only those (plus the key and version)."""
+    rows = R.read_records(spark, table_path(data_dir, "hr_records"))
+    if columns is not None:
+        rows = rows.select("record_id", "version", *[c for c in columns if c not in ("record_id", "version")])
+    return R.latest_versions(rows)
 
 
 def run_dir(spark: SparkSession, job: str) -> str:

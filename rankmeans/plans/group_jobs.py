@@ -88,7 +88,7 @@ def kmeans_from_seed_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     sets = read_table(spark, data_dir, "seed_sets")
     status = {r["seed_set_id"]: r["width"] for r in seed_set_status(sets).collect()}
     starts = _stored_starts(sets, [s for s, w in status.items() if w is not None])
-    one = _fit_many(R.eval_points(current_records(spark, data_dir)), ["x"], {s: v for s, v in starts.items() if status[s] == 1})
+    one = _fit_many(R.eval_points(current_records(spark, data_dir, ["eval_score"])), ["x"], {s: v for s, v in starts.items() if status[s] == 1})
     nine = _fit_many(L.row_points(deduped_lines(spark, data_dir)), NINE, {s: v for s, v in starts.items() if status[s] == 9})
     rows = []
     for sid, width in sorted(status.items()):

@@ -38,13 +38,17 @@ def upsert_records_incremental(spark: SparkSession, data_dir: str, target: str |
     return table.read()
 
 
+EVAL_COLUMNS = ["unit_id", "eval_score", "left_flag"]
+FEATURE_COLUMNS = ["unit_id", *R.RECORD_FEATURES]
+
+
 def _eval_fit(spark: SparkSession, data_dir: str) -> tuple[DataFrame, lloyd.FitResult]:
-    pts = R.eval_points(current_records(spark, data_dir))
+    pts = R.eval_points(current_records(spark, data_dir, EVAL_COLUMNS))
     return pts, lloyd.fit_points(pts, ["x"], DEFAULT_K, "one_column")
 
 
 def _feature_fit(spark: SparkSession, data_dir: str) -> tuple[DataFrame, lloyd.FitResult]:
-    pts = R.feature_points(current_records(spark, data_dir))
+    pts = R.feature_points(current_records(spark, data_dir, FEATURE_COLUMNS))
     return pts, lloyd.fit_points(pts, [f"f{i}" for i in range(len(R.RECORD_FEATURES))], DEFAULT_K, "all_columns")
 
 
@@ -110,7 +114,7 @@ def silhouette_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elbow table: one fit per k = 1..8 over the same cached evaluation scores, all run together."""
-    pts = R.eval_points(current_records(spark, data_dir))
+    pts = R.eval_points(current_records(spark, data_dir, ["eval_score"]))
     table, n, _ = lloyd.prepare_points(pts, ["x"])
     try:
         seeds = lloyd.rank_seeds_many(table, 1, n, {k: (k, "one_column") for k in SWEEP_KS})
@@ -154,7 +158,7 @@ def plusplus_seeds(table: DataFrame, dims: int, k: int, seed: int) -> list[tuple
 
 def kmeans_plusplus_fit(spark: SparkSession, data_dir: str, k: int = DEFAULT_K, seed: int = PLUSPLUS_SEED) -> DataFrame:
     """Current records on their eight features, from k-means++ seeds instead of rank seeds."""
-    pts = R.feature_points(current_records(spark, data_dir))
+    pts = R.feature_points(current_records(spark, data_dir, R.RECORD_FEATURES))
     dims = len(R.RECORD_FEATURES)
     table, n, _ = lloyd.prepare_points(pts, [f"f{i}" for i in range(dims)])
     try:

@@ -37,14 +37,17 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 
 
 def latest_versions(records: DataFrame) -> DataFrame:
-    """One row per record_id: all columns of its highest version, unchanged.
+    """One row per record_id: all given columns of its highest version, unchanged.
+
+    Callers that need only some columns select them first, so the scan and
+    the shuffle carry nothing else.
 
     ``max`` over ``struct(version, ...)`` picks the newest version; it is
     combined map-side, so the shuffle carries at most one row per record and
     partition.  ``updated_at`` plays no part: late corrections are ordered by
     version.
     """
-    rest = [c for c in RECORD_COLUMNS if c not in ("record_id", "version")]
+    rest = [c for c in records.columns if c not in ("record_id", "version")]
     return records.groupBy("record_id").agg(F.max(F.struct("version", *rest)).alias("_r")).select(
         "record_id", *[F.col(f"_r.{c}").alias(c) for c in ["version", *rest]]
     )
