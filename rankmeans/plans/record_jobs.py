@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,8 +15,8 @@ from rankmeans.plans.common import DEFAULT_K, current_records, read_table, run_d
 from rankmeans.sources import records as R
 from rankmeans.sources.current_table import CurrentTable
 
-# First increment of the incremental merge: versions written before this instant.
-INCREMENT_CUTOFF = "2026-07-01 00:00:00"
+# First increment of the incremental merge: versions written before this UTC instant.
+INCREMENT_CUTOFF = datetime.datetime(2026, 7, 1, tzinfo=datetime.timezone.utc)
 SWEEP_KS = range(1, 9)
 PLUSPLUS_SEED = 17
 
@@ -31,7 +32,8 @@ def upsert_records_incremental(spark: SparkSession, data_dir: str, target: str |
     """Two increments split at ``INCREMENT_CUTOFF``, each merged once; replays are skipped."""
     table = CurrentTable(spark, target or f"{run_dir(spark, 'upsert_records_incremental')}/current")
     rows = R.read_records(spark, table_path(data_dir, "hr_records"))
-    cut = F.to_timestamp(F.lit(INCREMENT_CUTOFF))
+    epoch = datetime.datetime(1970, 1, 1, tzinfo=datetime.timezone.utc)
+    cut = F.timestamp_micros(F.lit((INCREMENT_CUTOFF - epoch) // datetime.timedelta(microseconds=1)))
     tag = hashlib.sha1(data_dir.encode()).hexdigest()[:8]
     table.merge(rows.where(F.col("updated_at") < cut), tag=f"{tag}-before")
     table.merge(rows.where(~(F.col("updated_at") < cut)), tag=f"{tag}-after")
@@ -98,7 +100,9 @@ def unit_cluster_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread of each unit's current records over the evaluation-score clusters."""
     pts, res = _eval_fit(spark, data_dir)
     counts = res.label(pts, ["x"]).groupBy("unit_id", "cluster_id").agg(F.count(F.lit(1)).alias("n_members"))
-    units = read_table(spark, data_dir, "units").select("unit_id", F.trim("unit_name").alias("unit_name"))
+    units = read_table(spark, data_dir, "units").select(
+        "unit_id", F.regexp_replace("unit_name", r"^\s+|\s+\z", "").alias("unit_name")
+    )
     unit_total = F.sum("n_members").over(Window.partitionBy("unit_id"))
     return counts.join(units, "unit_id", "left").select(
         "unit_id", "unit_name", "cluster_id", "n_members", (F.col("n_members") / unit_total).alias("share")
