@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankmeans.functions import parsing as P
@@ -47,6 +47,19 @@ def cluster_per_month_one_column(spark: SparkSession, data_dir: str, k: int = DE
     return fit.select("month", "cluster_id", F.col("centroid")[0].alias("centroid"), "n_members")
 
 
+def cluster_drift_by_month(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """How far each monthly band moved: distance from each month's centroid to the nearest
+    centroid of the previous fitted month (null for the first month)."""
+    fits = cluster_per_month_one_column(spark, data_dir, k)
+    months = fits.select("month").distinct().withColumn("_i", F.dense_rank().over(Window.orderBy("month")))
+    cur = fits.join(months, "month")
+    prev = cur.select(F.col("_i").alias("_p"), F.col("centroid").alias("_pc"))
+    paired = cur.join(prev, F.col("_p") == F.col("_i") - 1, "left")
+    return paired.groupBy("month", "cluster_id", "centroid", "n_members").agg(
+        F.min(F.abs(F.col("centroid") - F.col("_pc"))).alias("drift")
+    )
+
+
 def cluster_per_unit_all_columns(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
     pts = L.row_points(deduped_lines(spark, data_dir)).where(F.col("unit_id").isNotNull())
     fit = fit_groups(pts, ["unit_id"], NINE, k, "all_columns", k)
