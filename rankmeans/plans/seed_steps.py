@@ -183,7 +183,7 @@ def match_centroids_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare.match_centroids_vector(_centroid_frame(spark, second, False), _centroid_frame(spark, first, False))
 
 
-# Reference SQL (DuckDB dialect) for the exact rank queries; the tests compare with it.
+# SQL statements (DuckDB dialect) of the exact rank queries; the tests compare with them.
 
 FIELD_ONE_POINTS_SQL = """
     SELECT trim(string_split(regexp_replace(value, ',+$', ''), ',')[2], ' \t\r')::FLOAT::DOUBLE AS x

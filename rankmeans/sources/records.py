@@ -77,7 +77,7 @@ def feature_points(current: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) for the current-records table.
+# SQL statement (DuckDB dialect) of the current-records table.
 LATEST_RECORDS_SQL = """
     SELECT record_id, version, unit_id, self_score, eval_score, projects, monthly_hours, tenure_years,
            incident, left_flag, promoted, pay_band, updated_at
