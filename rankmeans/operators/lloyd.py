@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from rankmeans.functions.nearest import nearest
 from rankmeans.operators import seeding
-from rankmeans.operators.ranks import long_values, rank_intervals
+from rankmeans.operators.ranks import DEFAULT_BUCKETS, long_values, rank_intervals
 from rankmeans.session import keep
 
 DEFAULT_TOL = 1e-9
@@ -38,6 +38,14 @@ DEFAULT_TOL = 1e-9
 # round over a few thousand distinct values is not split into many tiny tasks.
 ROWS_PER_TASK = 100_000
 
+# Rank queries sort one value-range bucket per task; these bound its size.
+ROWS_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 4096
+
+# Shared-point fits assigned in one pass hold at most this many centroids in
+# total, so the per-row expression stays small; more fits take more passes.
+CENTROIDS_PER_PASS = 512
+
 
 @dataclass
 class Cluster:
@@ -190,7 +198,16 @@ def right_size(table: DataFrame, rows: int) -> DataFrame:
     return table
 
 
-def rank_seeds(table: DataFrame, dims: int, n: int, k: int, rule: str) -> tuple[list[int], list[tuple[int, list[float]]]]:
+def bucket_count(rows: int | None, dims: int) -> int:
+    """Value-range buckets for a rank query: about a million distinct values per bucket."""
+    if rows is None:
+        return DEFAULT_BUCKETS
+    return int(min(MAX_BUCKETS, max(DEFAULT_BUCKETS, rows * dims // ROWS_PER_BUCKET)))
+
+
+def rank_seeds(
+    table: DataFrame, dims: int, n: int, k: int, rule: str, rows: int | None = None
+) -> tuple[list[int], list[tuple[int, list[float]]]]:
     """Seeds by the rank rule, each dimension sorted on its own, duplicates kept."""
     spark = table.sparkSession
     ranks = seeding.seed_ranks(n, k, rule)
@@ -202,7 +219,7 @@ def rank_seeds(table: DataFrame, dims: int, n: int, k: int, rule: str) -> tuple[
     wanted = spark.createDataFrame(
         [(d, j, r) for d in range(dims) for j, r in enumerate(ranks)], "dim int, seed_no int, rank bigint"
     )
-    got = rank_intervals(counts, ["dim"], wanted).collect()
+    got = rank_intervals(counts, ["dim"], wanted, buckets=bucket_count(rows, dims)).collect()
     if dims > 1:
         counts.unpersist()
     coords: dict[int, list[float]] = {j: [math.nan] * dims for j in range(len(ranks))}
@@ -288,14 +305,14 @@ def fit_points(
     come from ``init`` (cluster ids as given) or from the rank ``rule``.
     """
     dims = len(cols)
-    table, n, _ = prepare_points(data, cols, weight, collapse)
+    table, n, rows = prepare_points(data, cols, weight, collapse)
     try:
         if init is not None:
             if n < 1:
                 raise ValueError("cannot cluster an empty input")
             seeds, ranks = _check_init(init, dims), None
         else:
-            ranks, seeds = rank_seeds(table, dims, n, int(k), rule)
+            ranks, seeds = rank_seeds(table, dims, n, int(k), rule, rows)
         clusters, rounds, converged, history = iterate(table, dims, seeds, max_iter, tol, track_range)
     finally:
         table.unpersist()
@@ -356,16 +373,18 @@ def iterate_many(
     while len(done) < len(cents):
         rnd += 1
         active = [fid for fid in cents if fid not in done]
-        picks = F.array(
-            *[F.struct(F.lit(fid).alias("fit_id"), (-nearest(fcols, cents[fid])["nid"]).alias("cluster_id")) for fid in active]
-        )
-        assigned = table.select(F.explode(picks).alias("_p"), *fcols, "w").select("_p.fit_id", "_p.cluster_id", *fcols, "w")
-        rows = assigned.groupBy("fit_id", "cluster_id").agg(
-            F.sum("w").alias("n"),
-            *[F.sum(F.col(f"f{i}") * F.col("w")).alias(f"s{i}") for i in range(dims)],
-            *[F.min(f"f{i}").alias(f"lo{i}") for i in range(dims)],
-            *[F.max(f"f{i}").alias(f"hi{i}") for i in range(dims)],
-        ).collect()
+        rows = []
+        for part in _passes(active, cents):
+            picks = F.array(
+                *[F.struct(F.lit(fid).alias("fit_id"), (-nearest(fcols, cents[fid])["nid"]).alias("cluster_id")) for fid in part]
+            )
+            assigned = table.select(F.explode(picks).alias("_p"), *fcols, "w").select("_p.fit_id", "_p.cluster_id", *fcols, "w")
+            rows += assigned.groupBy("fit_id", "cluster_id").agg(
+                F.sum("w").alias("n"),
+                *[F.sum(F.col(f"f{i}") * F.col("w")).alias(f"s{i}") for i in range(dims)],
+                *[F.min(f"f{i}").alias(f"lo{i}") for i in range(dims)],
+                *[F.max(f"f{i}").alias(f"hi{i}") for i in range(dims)],
+            ).collect()
         by_fit: dict[int, list[Cluster]] = {fid: [] for fid in active}
         for r in sorted(rows, key=lambda r: (r["fit_id"], r["cluster_id"])):
             n = int(r["n"])
@@ -389,14 +408,32 @@ def iterate_many(
     return done
 
 
+def _passes(active: list[int], cents: dict[int, list]) -> list[list[int]]:
+    """Split fits into passes holding at most ``CENTROIDS_PER_PASS`` centroids (one fit at least)."""
+    out, cur, size = [], [], 0
+    for fid in active:
+        m = len(cents[fid])
+        if cur and size + m > CENTROIDS_PER_PASS:
+            out.append(cur)
+            cur, size = [], 0
+        cur.append(fid)
+        size += m
+    if cur:
+        out.append(cur)
+    return out
+
+
 def squared_error_many(table: DataFrame, dims: int, fits: dict[int, Sequence[tuple[int, Sequence[float]]]]) -> dict[int, float]:
     """Sum over points of the squared distance to the nearest centroid, for several fits in one pass."""
     fcols = [F.col(f"f{i}") for i in range(dims)]
-    per = F.array(*[F.struct(F.lit(fid).alias("fit_id"), nearest(fcols, c)["d"].alias("d")) for fid, c in fits.items()])
-    rows = (
-        table.select(F.explode(per).alias("_p"), "w")
-        .groupBy("_p.fit_id")
-        .agg(F.sum(F.col("_p.d") * F.col("_p.d") * F.col("w")).alias("sse"))
-        .collect()
-    )
-    return {r["fit_id"]: float(r["sse"]) for r in rows}
+    out: dict[int, float] = {}
+    for part in _passes(list(fits), {fid: list(c) for fid, c in fits.items()}):
+        per = F.array(*[F.struct(F.lit(fid).alias("fit_id"), nearest(fcols, fits[fid])["d"].alias("d")) for fid in part])
+        rows = (
+            table.select(F.explode(per).alias("_p"), "w")
+            .groupBy("_p.fit_id")
+            .agg(F.sum(F.col("_p.d") * F.col("_p.d") * F.col("w")).alias("sse"))
+            .collect()
+        )
+        out.update({r["fit_id"]: float(r["sse"]) for r in rows})
+    return out
