@@ -189,7 +189,8 @@ def cluster_fit_requests(spark: SparkSession, data_dir: str) -> DataFrame:
             "request_id", F.lit("rejected").alias("status"), F.lit(None).cast("int").alias("cluster_id"),
             F.lit(None).cast("array<double>").alias("centroid"), F.lit(None).cast("long").alias("n_members"),
         )
-        out = fitted.unionByName(rejected)
+        out = fitted.unionByName(rejected).checkpoint(eager=True)
+        v.unpersist()
     finally:
         lines.unpersist()
     return out

@@ -49,9 +49,20 @@ def dedupe_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def bind_once(df: DataFrame, expr, name: str) -> DataFrame:
+    """Add column ``name`` computed exactly once per row.
+
+    A plain projection would be inlined by the optimizer into every later
+    filter that uses it (here: one split and ten regular expressions per
+    line); a one-element generator keeps it a single evaluated column.
+    Every input row yields exactly one output row.
+    """
+    return df.select("*", F.explode(F.array(expr)).alias(name))
+
+
 def with_fields(lines: DataFrame) -> DataFrame:
     """Add ``fields``: the value split at commas, trailing empty fields dropped."""
-    return lines.withColumn("fields", P.split_fields(F.col("value")))
+    return bind_once(lines, P.split_fields(F.col("value")), "fields")
 
 
 def project_column(lines: DataFrame, index: int) -> DataFrame:
@@ -86,11 +97,9 @@ def row_points(lines: DataFrame, width: int = P.REVIEW_WIDTH, judged: DataFrame
 def column_points(lines: DataFrame, index: int) -> DataFrame:
     """Lines whose field ``index`` is a number, with it as ``x`` (float widened to double)."""
     df = with_fields(lines)
-    x = P.to_float(P.field_at(F.col("fields"), index))
     keep = [c for c in lines.columns if c != "value"]
-    return df.select(*keep, x.alias("_x")).where(F.col("_x").isNotNull()).select(
-        *keep, F.col("_x").cast("double").alias("x")
-    )
+    parsed = bind_once(df.select(*keep, "fields"), P.to_float(P.field_at(F.col("fields"), index)), "_x")
+    return parsed.where(F.col("_x").isNotNull()).select(*keep, F.col("_x").cast("double").alias("x"))
 
 
 def column_rejects(lines: DataFrame, index: int) -> DataFrame:
