@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -167,21 +168,29 @@ def cluster_inertia(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+QUARTILES = (0.25, 0.5, 0.75)
+
+
 def approx_cluster_medians(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
-    """Approximate quartiles per final scalar cluster from merged per-task sketches."""
+    """Approximate quartiles per final scalar cluster from merged per-task sketches.
+
+    Each cluster's percentages are set from its own size so the sketch aims at
+    rank ``floor(q * (n - 1))``; all clusters share one aggregation pass.
+    """
     lines = keep(deduped_lines(spark, data_dir))
     try:
         res = run_one_column(spark, lines, None)
         labelled = res.label(L.column_points(lines, DEFAULT_COLUMN), ["x"])
-        q = labelled.groupBy("cluster_id").agg(
-            F.count(F.lit(1)).alias("n_members"), F.percentile_approx("x", [0.25, 0.5, 0.75], accuracy).alias("_q")
-        )
-        out = q.select(
-            "cluster_id", "n_members", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75")
-        )
-        rows = out.collect()
+        aggs = []
+        for c in res.clusters:
+            n = c.n_members
+            probs = [min(1.0, (math.floor(q * (n - 1)) + 0.5) / n) for q in QUARTILES]
+            mine = F.when(F.col("cluster_id") == c.cluster_id, F.col("x"))
+            aggs.append(F.percentile_approx(mine, probs, accuracy).alias(f"q{c.cluster_id}"))
+        row = labelled.agg(*aggs).first()
     finally:
         lines.unpersist()
+    rows = [(c.cluster_id, c.n_members, *row[f"q{c.cluster_id}"]) for c in res.clusters]
     return spark.createDataFrame(rows, "cluster_id int, n_members bigint, q25 double, q50 double, q75 double")
 
 

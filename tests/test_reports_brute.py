@@ -22,3 +22,24 @@ def test_topk_and_inertia_agree_with_pandas(spark, small_dir):
         assert math.isclose(r["sse"], float((grp.distance**2).sum()), rel_tol=1e-9)
         assert math.isclose(r["max_distance"], float(grp.distance.max()), rel_tol=1e-12)
         assert math.isclose(r["mean_distance"], float(grp.distance.mean()), rel_tol=1e-9)
+
+
+def test_approx_quartiles_within_stated_error(spark, small_dir):
+    import numpy as np
+
+    from rankmeans.plans.common import deduped_lines
+    from rankmeans.sources import lines as L
+
+    lines = deduped_lines(spark, small_dir)
+    res = line_jobs.run_one_column(spark, lines, None)
+    labelled = res.label(L.column_points(lines, 1), ["x"]).select("cluster_id", "x").toPandas()
+    got = {r["cluster_id"]: r for r in line_jobs.approx_cluster_medians(spark, small_dir).collect()}
+    for cid, grp in labelled.groupby("cluster_id"):
+        xs = np.sort(grp.x.to_numpy())
+        n = len(xs)
+        e = 0.01 * n
+        for q, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75")):
+            target = math.floor(q * (n - 1))
+            v = got[cid][name]
+            below, upto = int((xs < v).sum()), int((xs <= v).sum())
+            assert below <= target + e and upto > target - e
