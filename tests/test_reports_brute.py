@@ -43,3 +43,20 @@ def test_approx_quartiles_within_stated_error(spark, small_dir):
             v = got[cid][name]
             below, upto = int((xs < v).sum()), int((xs <= v).sum())
             assert below <= target + e and upto > target - e
+
+
+def test_approx_seeds_within_stated_error(spark, small_dir):
+    import numpy as np
+
+    from rankmeans.operators import seeding
+    from rankmeans.plans import seed_steps
+    from rankmeans.plans.common import field_points
+
+    xs = np.sort(np.array([r["x"] for r in field_points(spark, small_dir).select("x").collect()]))
+    n = len(xs)
+    e = math.ceil(0.001 * n)
+    ranks = seeding.seed_ranks(n, 3, "one_column")
+    got = sorted((r["seed_no"], r["value"]) for r in seed_steps.approx_seed_scalar(spark, small_dir).collect())
+    assert [g[0] for g in got] == list(range(len(ranks)))
+    for (_, v), t in zip(got, ranks):
+        assert int((xs < v).sum()) <= t + e and int((xs <= v).sum()) > t - e
