@@ -2,10 +2,12 @@
 
 Distances are absolute differences for one dimension and unscaled Euclidean
 (square root of the summed squares, dimensions added left to right) otherwise.
-Ties go to the highest ``cluster_id``: the minimum is taken over
-``struct(distance, -cluster_id)``.  With few centroids the candidates are
-unrolled into plain arithmetic that whole-stage code generation compiles; with
-many, one higher-order ``transform`` over a literal array keeps the plan small.
+Ties go to the highest ``cluster_id``.  With few centroids the candidates are
+unrolled into plain arithmetic: ``least`` of the distances, then a ``when``
+chain from the highest id down picks the first centroid at that distance.
+Code generation evaluates each distance once and allocates nothing per row.
+With many centroids, one higher-order ``transform`` over a literal array of
+``(distance, -cluster_id)`` structs keeps the plan small.
 """
 
 from __future__ import annotations
@@ -35,11 +37,14 @@ def nearest(point: Sequence[Column], centroids: Sequence[tuple[int, Sequence[flo
     if not centroids:
         raise ValueError("no centroids to assign to")
     if len(centroids) <= UNROLL_LIMIT:
-        cands = [
-            F.struct(distance(point, [float(v) for v in c]).alias("d"), F.lit(-int(cid)).alias("nid"))
-            for cid, c in centroids
-        ]
-        return cands[0] if len(cands) == 1 else F.array_min(F.array(*cands))
+        dists = [(int(cid), distance(point, [float(v) for v in c])) for cid, c in centroids]
+        if len(dists) == 1:
+            return F.struct(dists[0][1].alias("d"), F.lit(-dists[0][0]).alias("nid"))
+        best = F.least(*[d for _, d in dists])
+        label = None
+        for cid, d in sorted(dists, key=lambda e: -e[0]):
+            label = F.when(d == best, F.lit(-cid)) if label is None else label.when(d == best, F.lit(-cid))
+        return F.struct(best.alias("d"), label.alias("nid"))
     table = F.array(
         *[F.struct(F.lit(-int(cid)).alias("nid"), F.array(*[F.lit(float(v)) for v in c]).alias("c")) for cid, c in centroids]
     )

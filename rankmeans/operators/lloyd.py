@@ -36,7 +36,7 @@ DEFAULT_TOL = 1e-9
 
 # Rows per task of a cached point table; small tables are coalesced so that a
 # round over a few thousand distinct values is not split into many tiny tasks.
-ROWS_PER_TASK = 100_000
+ROWS_PER_TASK = 25_000
 
 # Rank queries sort one value-range bucket per task; these bound its size.
 ROWS_PER_BUCKET = 1_000_000
@@ -375,10 +375,13 @@ def iterate_many(
         active = [fid for fid in cents if fid not in done]
         rows = []
         for part in _passes(active, cents):
-            picks = F.array(
-                *[F.struct(F.lit(fid).alias("fit_id"), (-nearest(fcols, cents[fid])["nid"]).alias("cluster_id")) for fid in part]
+            # Label every fit in one projection first; the generator then only
+            # fans out small (fit_id, cluster_id) pairs.
+            labels = table.select(
+                *[(-nearest(fcols, cents[fid])["nid"]).cast("int").alias(f"_c{fid}") for fid in part], *fcols, "w"
             )
-            assigned = table.select(F.explode(picks).alias("_p"), *fcols, "w").select("_p.fit_id", "_p.cluster_id", *fcols, "w")
+            picks = F.array(*[F.struct(F.lit(fid).alias("fit_id"), F.col(f"_c{fid}").alias("cluster_id")) for fid in part])
+            assigned = labels.select(F.explode(picks).alias("_p"), *fcols, "w").select("_p.fit_id", "_p.cluster_id", *fcols, "w")
             rows += assigned.groupBy("fit_id", "cluster_id").agg(
                 F.sum("w").alias("n"),
                 *[F.sum(F.col(f"f{i}") * F.col("w")).alias(f"s{i}") for i in range(dims)],
@@ -428,9 +431,10 @@ def squared_error_many(table: DataFrame, dims: int, fits: dict[int, Sequence[tup
     fcols = [F.col(f"f{i}") for i in range(dims)]
     out: dict[int, float] = {}
     for part in _passes(list(fits), {fid: list(c) for fid, c in fits.items()}):
-        per = F.array(*[F.struct(F.lit(fid).alias("fit_id"), nearest(fcols, fits[fid])["d"].alias("d")) for fid in part])
+        dists = table.select(*[nearest(fcols, fits[fid])["d"].alias(f"_d{fid}") for fid in part], "w")
+        per = F.array(*[F.struct(F.lit(fid).alias("fit_id"), F.col(f"_d{fid}").alias("d")) for fid in part])
         rows = (
-            table.select(F.explode(per).alias("_p"), "w")
+            dists.select(F.explode(per).alias("_p"), "w")
             .groupBy("_p.fit_id")
             .agg(F.sum(F.col("_p.d") * F.col("_p.d") * F.col("w")).alias("sse"))
             .collect()
