@@ -55,9 +55,10 @@ def bind_once(df: DataFrame, expr, name: str) -> DataFrame:
     A plain projection would be inlined by the optimizer into every later
     filter that uses it (here: one split and ten regular expressions per
     line); a one-element generator keeps it a single evaluated column.
-    Every input row yields exactly one output row.
+    Every input row yields exactly one output row; an existing column of
+    that name is replaced.
     """
-    return df.select("*", F.explode(F.array(expr)).alias(name))
+    return df.drop(name).select("*", F.explode(F.array(expr)).alias(name))
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
