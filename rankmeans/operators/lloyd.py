@@ -228,8 +228,8 @@ def rank_seeds(
     return ranks, [(j, coords[j]) for j in range(len(ranks))]
 
 
-def lloyd_round(table: DataFrame, dims: int, centroids: Sequence[tuple[int, Sequence[float]]], track_range: bool) -> list[Cluster]:
-    """One assignment plus one centroid update; one action returning ``m`` rows."""
+def round_query(table: DataFrame, dims: int, centroids: Sequence[tuple[int, Sequence[float]]], track_range: bool) -> DataFrame:
+    """The per-cluster sums of one round: assignment projection plus partial/final aggregate."""
     fcols = [F.col(f"f{i}") for i in range(dims)]
     near = nearest(fcols, centroids)
     assigned = table.select((-near["nid"]).cast("int").alias("cluster_id"), *fcols, "w")
@@ -237,7 +237,12 @@ def lloyd_round(table: DataFrame, dims: int, centroids: Sequence[tuple[int, Sequ
     if track_range:
         aggs += [F.min(f"f{i}").alias(f"lo{i}") for i in range(dims)]
         aggs += [F.max(f"f{i}").alias(f"hi{i}") for i in range(dims)]
-    rows = assigned.groupBy("cluster_id").agg(*aggs).collect()
+    return assigned.groupBy("cluster_id").agg(*aggs)
+
+
+def lloyd_round(table: DataFrame, dims: int, centroids: Sequence[tuple[int, Sequence[float]]], track_range: bool) -> list[Cluster]:
+    """One assignment plus one centroid update; one action returning ``m`` rows."""
+    rows = round_query(table, dims, centroids, track_range).collect()
     out = []
     for r in sorted(rows, key=lambda r: r["cluster_id"]):
         n = int(r["n"])
