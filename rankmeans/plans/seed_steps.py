@@ -9,6 +9,7 @@ from rankmeans.functions.nearest import distance
 from rankmeans.operators import compare, lloyd, seeding
 from rankmeans.operators.ranks import long_values, rank_intervals, value_counts
 from rankmeans.plans.common import DEFAULT_K, NINE, field_points, nine_field_points
+from rankmeans.plans.line_reports import JUDGED_LINES_SQL
 from rankmeans.session import keep
 
 
@@ -212,3 +213,30 @@ SEED_SCALAR_SQL = f"""
     ranks AS (SELECT j, CASE WHEN j = 0 THEN s // 2 ELSE n - (m - j) * s + s // 2 END AS r FROM j)
     SELECT j::INT AS seed_no, ranks.r::BIGINT AS rank, x AS value FROM ranks JOIN p USING (r)
 """
+
+NINE_FIELD_VALUES_SQL = f"""
+    WITH p AS (
+        SELECT list_transform(fields, lambda x: trim(x, ' \t\r')::DOUBLE) AS v
+        FROM ({JUDGED_LINES_SQL}) WHERE reason IS NULL)
+    SELECT unnest(range(9)) AS dim, unnest(v) AS value, count(*) OVER () AS n FROM p
+"""
+
+ORDER_STATISTICS_SQL = f"""
+    WITH r AS (
+        SELECT dim, value, n, row_number() OVER (PARTITION BY dim ORDER BY value) - 1 AS rk
+        FROM ({NINE_FIELD_VALUES_SQL})),
+    j AS (SELECT unnest(range(10)) AS j)
+    SELECT r.dim::INT AS dim, j.j::INT AS j, r.rk::BIGINT AS rank, r.value
+    FROM r JOIN j ON r.rk = (j.j * r.n) // 10
+"""
+
+SEED_VECTOR_SQL = f"""
+    WITH r AS (
+        SELECT dim, value, n, n // 3 AS s, row_number() OVER (PARTITION BY dim ORDER BY value) - 1 AS rk
+        FROM ({NINE_FIELD_VALUES_SQL})),
+    j AS (SELECT DISTINCT unnest(range((n - 1) // s)) AS seed_no, s FROM r)
+    SELECT j.seed_no::INT AS seed_no, (j.seed_no * j.s + j.s // 2)::BIGINT AS rank,
+           list(r.value ORDER BY r.dim) AS centroid
+    FROM j JOIN r ON r.rk = j.seed_no * j.s + j.s // 2
+    GROUP BY j.seed_no, j.s
+"""
