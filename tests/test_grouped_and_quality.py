@@ -100,3 +100,20 @@ def test_squared_error(spark):
         table.unpersist()
     want = sum(min((a - c[0]) ** 2 + (b - c[1]) ** 2 for _, c in cents) for _, a, b in rows)
     assert math.isclose(got, want, rel_tol=1e-9)
+
+
+def test_plusplus_seeds_are_distinct_input_points_and_repeatable(spark):
+    from rankmeans.plans.record_jobs import plusplus_seeds
+
+    rows, df = _data(spark)
+    points = {(a, b) for _, a, b in rows}
+    table, n, _ = lloyd.prepare_points(df, ["a", "b"])
+    try:
+        first = plusplus_seeds(table, 2, 4, seed=5)
+        again = plusplus_seeds(table.repartition(3), 2, 4, seed=5)
+    finally:
+        table.unpersist()
+    coords = [tuple(c) for _, c in first]
+    assert len(coords) == 4 and len(set(coords)) == 4
+    assert all(c in points for c in coords)
+    assert first == again
