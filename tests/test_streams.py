@@ -87,3 +87,23 @@ def test_restart_gives_the_uninterrupted_result(spark, small_dir, scratch):
         (c.cluster_id, c.centroid, c.n_members) for c in whole.clusters
     ]
     assert os.path.isdir(export) and not [d for d in os.listdir(scratch) if ".tmp-" in d]
+
+
+def test_quiet_batch_fits_equal_per_batch_fits(spark, small_dir, scratch):
+    from rankmeans.plans.group_jobs import cluster_per_batch_one_column
+
+    lines = L.read_lines(spark, table_path(small_dir, "hr_lines"))
+    _split(lines, "arrived_at", 3, os.path.join(scratch, "chunks"))
+    staged, out, ck = os.path.join(scratch, "in"), os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    _stage(_chunk_files(os.path.join(scratch, "chunks")), staged, 3)
+    SL.batch_fit_stream(SL.read_line_stream(spark, staged, max_files=1), out, ck)
+    fits = SL.KeyedLog(spark, os.path.join(out, "fits"), ["batch_id"])
+    SL.fit_due_batches(
+        spark, SL.KeyedLog(spark, os.path.join(out, "lines"), SL.LINE_KEYS),
+        SL.KeyedLog(spark, os.path.join(out, "activity"), ["batch_id"]), fits, 1 << 40, 0, 3, 1, final=True,
+    )
+    got = {(r["batch_id"], r["cluster_id"]): (r["centroid"], r["n_members"]) for r in fits.read().collect()}
+    want = {(r["batch_id"], r["cluster_id"]): (r["centroid"], r["n_members"]) for r in cluster_per_batch_one_column(spark, small_dir).collect()}
+    assert got.keys() == want.keys()
+    for key, (c, m) in want.items():
+        assert got[key][1] == m and abs(got[key][0] - c) <= 1e-9 * max(1.0, abs(c))
