@@ -168,6 +168,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, texts: int = TRAINING_TEXTS)
     return train([bytes(r.raw) for r in rows], np.array([r.good for r in rows], dtype=np.float32))
 
 
+def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that the network accepts, with the columns of ``docs``."""
+    return docs.filter(quality_score("text", fit_quality(docs, labels)) >= ACCEPT)
+
+
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every document: ``doc_id, held_out, score, predicted``, a row for each input row."""
     docs = read_table(spark, data_dir, "documents")
