@@ -120,7 +120,7 @@ def disclosing_terms(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFr
     """Terms that disclose an entity, as ``entity, term``, from ``row, text, spans``.
 
     Copies of one passage count once.  How often a term occurs is counted over
-    all documents, but only for terms found near entities often enough.
+    all documents.
     """
     around = F.lit(NEAR * 24)
     held = docs.filter(F.size("spans") > 0).select("row", "text", F.explode("spans").alias("s"))
@@ -139,7 +139,7 @@ def disclosing_terms(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFr
     if pairs.isEmpty():
         return pairs.select("entity", "term")
     terms = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), NOT_WORD))).alias("term"))
-    counts = terms.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("term_docs"))
+    counts = terms.groupBy("term").agg(F.count("*").alias("term_docs"))
     certainty = F.col("both") / F.col("term_docs")
     bits = F.log2(certainty * F.lit(docs.count()) / F.col("entity_docs"))
     return pairs.join(counts, "term").filter((certainty >= rule.certainty) & (bits >= rule.bits)).select("entity", "term")
