@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 # A number is a signed decimal or E-notation literal, optionally padded with
 # ASCII spaces, tabs or carriage returns.  NaN, Infinity, words, empty fields
 # and non-ASCII characters (Unicode minus, no-break space) do not match.
-NUMBER_PATTERN = r"^[ \t\r]*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?[ \t\r]*\z"
+NUMBER_PATTERN = r"^[ \t\r]*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?[ \t\r]*\z"
+
+# Numbers from here on have no 32-bit float; a line with one is set aside like one with a word.
+FLOAT_LIMIT = 3.4028235677973366e38
 
 # A blank line holds nothing but ASCII white space.
 BLANK_PATTERN = r"^[ \t\n\x0B\f\r]*\z"
@@ -56,8 +59,9 @@ def is_blank(value: Column) -> Column:
 
 
 def is_number(field: Column) -> Column:
-    """True when the field is a number; null fields are not numbers."""
-    return F.coalesce(field.rlike(NUMBER_PATTERN), F.lit(False))
+    """True when the field is a number that a 32-bit float can hold; null fields are not numbers."""
+    fits = F.abs(field.try_cast("double")) < FLOAT_LIMIT
+    return F.coalesce(field.rlike(NUMBER_PATTERN) & fits, F.lit(False))
 
 
 def strip_padding(field: Column) -> Column:

@@ -33,17 +33,19 @@ def run_one_column(
     export (``export``); both folders must not exist yet.  Equal values are
     collapsed once and reused by the seeds, every round and the export.
     """
+    shared = lines.is_cached
     lines = keep(lines)
     counts = keep(L.column_points(lines, index).groupBy("x").agg(F.count(F.lit(1)).alias("cnt")))
     try:
-        res = fit_points(counts, ["x"], k, rule, weight="cnt", max_iter=max_iter)
+        res = fit_points(counts, ["x"], k, rule, weight="cnt", max_iter=max_iter, collapse=False)
         if out_dir is not None:
             L.column_rejects(lines, index).write.mode("errorifexists").parquet(f"{out_dir}/rejects")
             labelled = res.label(counts, ["x"])
             export_scalar(labelled, [(c.cluster_id, c.centroid[0]) for c in res.clusters], f"{out_dir}/export", weight="cnt")
     finally:
         counts.unpersist()
-        lines.unpersist()
+        if not shared:
+            lines.unpersist()
     return res
 
 

@@ -59,13 +59,20 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_small_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file (a commit marker); fails if it already exists."""
-    fs, p = _fs(spark, path)
+    """Create a small file (a commit marker); fails if it already exists.
+
+    The text is written under another name first, so a stop on the way never
+    leaves a marker without its text.
+    """
+    folder, _, name = path.rpartition("/")
+    draft = f"{folder}/.{name}-{uuid.uuid4().hex[:12]}"
+    fs, p = _fs(spark, draft)
     out = fs.create(p, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    rename(spark, draft, path)
 
 
 def read_small_text(spark: SparkSession, path: str) -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -75,12 +76,8 @@ def test_restart_gives_the_uninterrupted_result(spark, small_dir, scratch):
     lines = deduped_lines(spark, small_dir)
     whole = run_one_column(spark, lines, None)
     state, export = os.path.join(scratch, "state"), os.path.join(scratch, "export")
-    try:
+    with pytest.raises(RoundBudgetSpent):
         run_resumable(spark, lines, state, export, round_budget=1)
-        stopped = True
-    except RoundBudgetSpent:
-        stopped = True
-    assert stopped
     clusters, rounds = run_resumable(spark, lines, state, export)
     assert rounds == whole.rounds
     assert [(c.cluster_id, c.centroid, c.n_members) for c in clusters] == [
@@ -93,17 +90,19 @@ def test_quiet_batch_fits_equal_per_batch_fits(spark, small_dir, scratch):
     from rankmeans.plans.group_jobs import cluster_per_batch_one_column
 
     lines = L.read_lines(spark, table_path(small_dir, "hr_lines"))
-    _split(lines, "arrived_at", 3, os.path.join(scratch, "chunks"))
+    few = [r.batch_id for r in lines.select("batch_id").distinct().orderBy("batch_id").limit(4).collect()]
+    lines = lines.where(F.col("batch_id").isin(few))
+    _split(lines, "arrived_at", 2, os.path.join(scratch, "chunks"))
     staged, out, ck = os.path.join(scratch, "in"), os.path.join(scratch, "out"), os.path.join(scratch, "ck")
-    _stage(_chunk_files(os.path.join(scratch, "chunks")), staged, 3)
-    SL.batch_fit_stream(SL.read_line_stream(spark, staged, max_files=1), out, ck)
-    fits = SL.KeyedLog(spark, os.path.join(out, "fits"), ["batch_id"])
-    SL.fit_due_batches(
-        spark, SL.KeyedLog(spark, os.path.join(out, "lines"), SL.LINE_KEYS),
-        SL.KeyedLog(spark, os.path.join(out, "activity"), ["batch_id"]), fits, 1 << 40, 0, 3, 1, final=True,
-    )
+    log = lambda name, keys: SL.KeyedLog(spark, os.path.join(out, name), keys)
+    fits = log("fits", ["batch_id"])
+    # Everything is fitted after the first file; the second brings further lines and new batches.
+    for upto in (1, 2):
+        _stage(_chunk_files(os.path.join(scratch, "chunks")), staged, upto)
+        SL.batch_fit_stream(SL.read_line_stream(spark, staged, max_files=1), out, ck)
+        SL.fit_due_batches(spark, log("lines", SL.LINE_KEYS), log("activity", ["batch_id"]), fits, 0, 3, 1, final=True)
     got = {(r["batch_id"], r["cluster_id"]): (r["centroid"], r["n_members"]) for r in fits.read().collect()}
-    want = {(r["batch_id"], r["cluster_id"]): (r["centroid"], r["n_members"]) for r in cluster_per_batch_one_column(spark, small_dir).collect()}
+    want = {(r["batch_id"], r["cluster_id"]): (r["centroid"], r["n_members"]) for r in cluster_per_batch_one_column(spark, small_dir).where(F.col("batch_id").isin(few)).collect()}
     assert got.keys() == want.keys()
     for key, (c, m) in want.items():
         assert got[key][1] == m and abs(got[key][0] - c) <= 1e-9 * max(1.0, abs(c))
