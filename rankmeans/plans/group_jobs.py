@@ -13,7 +13,6 @@ from rankmeans.session import keep
 from rankmeans.sources import lines as L
 from rankmeans.sources import records as R
 
-MAX_STORED_SEEDS = 100_000
 MODES = ("one_column", "all_columns")
 
 
@@ -78,8 +77,6 @@ def seed_set_status(seed_sets: DataFrame) -> DataFrame:
 
 def _stored_starts(seed_sets: DataFrame, ids: list[int]) -> dict[int, list[tuple[int, list[float]]]]:
     rows = seed_sets.where(F.col("seed_set_id").isin(ids)).select("seed_set_id", "seed_no", "coords")
-    if rows.count() > MAX_STORED_SEEDS:
-        raise ValueError(f"more than {MAX_STORED_SEEDS} stored seeds; fit the sets in smaller runs")
     out: dict[int, list[tuple[int, list[float]]]] = {}
     for r in rows.collect():
         out.setdefault(int(r["seed_set_id"]), []).append((int(r["seed_no"]), list(r["coords"])))

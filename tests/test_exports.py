@@ -8,6 +8,7 @@ import pytest
 
 from rankmeans.functions.formatting import number_text
 from rankmeans.operators.lloyd import fit_points
+from rankmeans.sources import text
 from rankmeans.sources.text import (
     export_scalar,
     export_vector,
@@ -18,7 +19,7 @@ from rankmeans.sources.text import (
 
 
 @pytest.mark.parametrize(
-    "v,single,text",
+    "v,single,expected",
     [
         (0.53, True, "0.53"),
         (0.5212767, True, "0.5212767"),
@@ -34,8 +35,8 @@ from rankmeans.sources.text import (
         (0.0, False, "0.0"),
     ],
 )
-def test_number_text(v, single, text):
-    assert number_text(v, single) == text
+def test_number_text(v, single, expected):
+    assert number_text(v, single) == expected
 
 
 def test_scalar_export_layout(spark, scratch):
@@ -70,6 +71,25 @@ def test_vector_export_layout(spark, scratch):
     assert summary == [("all_columns", 1, 20.0, 20.0, 20.0), ("all_columns", 6, 0.0, 11.0, 5.5)]
 
 
+def test_many_small_pieces_give_the_same_line_as_one(spark, scratch, monkeypatch):
+    df = spark.createDataFrame([(0, float(i % 40), 1 + 7 * (i % 3)) for i in range(120)] + [(1, 99.0, 25)], "cluster_id int, x double, n int")
+    written = []
+    for tasks, repeats in ((1, 1000), (8, 2)):
+        monkeypatch.setattr(text, "REPEATS", repeats)
+        monkeypatch.setattr(text, "new_work_dir", lambda *_, t=tasks: os.path.join(scratch, f"pieces-{t}"))
+        before = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", tasks)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+        try:
+            export_scalar(df, [(0, 19.5), (1, 99.0)], os.path.join(scratch, f"lines-{tasks}"), "n")
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", before)
+            spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        written.append(sorted(r["value"] for r in read_text_lines(spark, os.path.join(scratch, f"lines-{tasks}")).collect()))
+    values = sorted(float(i % 40) for i in range(120) for _ in range(1 + 7 * (i % 3)))
+    assert written[0] == written[1] == [",".join(map(str, [19.5, *values])), ",".join(["99.0"] * 26)]
+
+
 def test_text_reader_keeps_empty_lines_and_drops_carriage_returns(spark, scratch):
     path = os.path.join(scratch, "text")
     os.makedirs(path)
