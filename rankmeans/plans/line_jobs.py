@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rankmeans.operators.lloyd import FitResult, fit_points, iterate_many, prepare_points, squared_error_many
+from rankmeans.operators.lloyd import FitResult, fit_points, iterate_many, label, prepare_points, squared_error_many
 from rankmeans.plans.common import DEFAULT_COLUMN, DEFAULT_K, NINE, deduped_lines, run_dir
 from rankmeans.session import keep
 from rankmeans.sources import lines as L
 from rankmeans.sources.text import export_scalar, export_vector
 
 TOP_K = 10
+#: Lines that first arrive from here on are new to the saved centroids.
+SECOND_HALF = datetime.datetime(2026, 7, 1, tzinfo=datetime.timezone.utc)
 
 
 def run_one_column(
@@ -224,3 +227,18 @@ def kmeans_random_restarts(spark: SparkSession, data_dir: str, k: int = DEFAULT_
         rows, "restart int, cluster_id int, centroid array<double>, n_members bigint, inertia double, rounds int"
     )
 
+
+
+def score_new_lines_job(spark: SparkSession, data_dir: str, since: datetime.datetime = SECOND_HALF) -> DataFrame:
+    """Fit whole rows on the lines that first arrived before ``since``; label all later ones without refitting.
+
+    The centroids are saved as a table, and the new lines are labelled from it.
+    """
+    out = run_dir(spark, "score_new_lines_job")
+    new = F.col("first_arrived_at") >= F.lit(since)
+    points = L.row_points(deduped_lines(spark, data_dir)).select("batch_id", "line_no", *NINE, new.alias("is_new"))
+    points.write.parquet(f"{out}/points")
+    points = spark.read.parquet(f"{out}/points")
+    fit_points(points.where(~F.col("is_new")), NINE, DEFAULT_K, "all_columns").vector_frame(spark).write.parquet(f"{out}/centroids")
+    saved = [(r["cluster_id"], r["centroid"]) for r in spark.read.parquet(f"{out}/centroids").collect()]
+    return label(points.where("is_new"), NINE, sorted(saved)).select("batch_id", "line_no", "cluster_id", "distance")

@@ -109,6 +109,70 @@ def unit_cluster_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unit_site_cluster_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread of each site's current records over the evaluation-score clusters; no known site is a group of its own."""
+    pts, res = _eval_fit(spark, data_dir)
+    counts = res.label(pts, ["x"]).groupBy("unit_id", "cluster_id").agg(F.count(F.lit(1)).alias("n"))
+    sites = read_table(spark, data_dir, "units").select("unit_id", "site")
+    mix = counts.join(sites, "unit_id", "left").groupBy("site", "cluster_id").agg(F.sum("n").alias("n_members"))
+    return mix.withColumn("share", F.col("n_members") / F.sum("n_members").over(Window.partitionBy("site")))
+
+
+def evaluation_band_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How corrections move records between evaluation bands, from their first version to the current one."""
+    _, res = _eval_fit(spark, data_dir)
+    versions = R.read_records(spark, table_path(data_dir, "hr_records")).groupBy("record_id").agg(
+        F.min(F.struct("version", "eval_score")).alias("first"), F.max(F.struct("version", "eval_score")).alias("last")
+    )
+    scored = lambda c: F.col(f"{c}.eval_score").isNotNull() & ~F.isnan(f"{c}.eval_score")
+    moved = versions.where((F.col("first.version") < F.col("last.version")) & scored("first") & scored("last"))
+    for end, name in (("first", "from_cluster_id"), ("last", "to_cluster_id")):
+        moved = res.label(moved, [F.col(f"{end}.eval_score").cast("double")]).withColumnRenamed("cluster_id", name).drop("distance")
+    moves = moved.groupBy("from_cluster_id", "to_cluster_id").agg(F.count(F.lit(1)).alias("n_records"))
+    return moves.withColumn("share", F.col("n_records") / F.sum("n_records").over(Window.partitionBy("from_cluster_id")))
+
+
+def unit_attrition_bands_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units in bands by the share of their current staff who left."""
+    staff = current_records(spark, data_dir, ["unit_id", "left_flag"]).dropna(subset=["unit_id", "left_flag"])
+    rates = staff.groupBy("unit_id").agg(
+        F.count(F.lit(1)).alias("n_records"), (F.count_if(F.col("left_flag") == 1) / F.count(F.lit(1))).alias("left_rate")
+    )
+    bands = lloyd.fit_points(rates, ["left_rate"], DEFAULT_K, "one_column").label(rates, ["left_rate"])
+    name = F.regexp_replace("unit_name", r"^\s+|\s+\z", "").alias("unit_name")
+    units = read_table(spark, data_dir, "units").select("unit_id", name)
+    return bands.join(units, "unit_id", "left").select("unit_id", "unit_name", "n_records", "left_rate", "cluster_id")
+
+
+SEGMENT_FEATURES = [c for c in R.RECORD_FEATURES if c != "left_flag"]
+
+
+def staff_segments_job(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Segments of current staff with every feature weighing the same, and the share of each who left.
+
+    Features are divided by their standard deviation, so hours do not decide
+    alone; one without spread is left out of distances.  Each record's segment
+    is written to a table, from which the profiles are taken.
+    """
+    whole = F.lit(True)
+    for c in SEGMENT_FEATURES:
+        whole = whole & F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double"))
+    out = run_dir(spark, "staff_segments_job")
+    staff = current_records(spark, data_dir, [*SEGMENT_FEATURES, "left_flag"]).where(whole)
+    staff.select("record_id", "left_flag", *[F.col(c).cast("double").alias(c) for c in SEGMENT_FEATURES]).write.parquet(f"{out}/staff")
+    staff = spark.read.parquet(f"{out}/staff")
+    spread = staff.agg(*[F.when(F.min(c) < F.max(c), F.stddev_pop(c)).alias(c) for c in SEGMENT_FEATURES]).first()
+    scaled = [F.col(c) / F.lit(spread[c]) if spread[c] else F.lit(0.0) for c in SEGMENT_FEATURES]
+    path = out_path or f"{out}/segments"
+    segments = lloyd.fit_points(staff, scaled, DEFAULT_K, "all_columns").label(staff, scaled)
+    segments.drop("distance").write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path).groupBy("cluster_id").agg(
+        F.count(F.lit(1)).alias("n_members"),
+        F.array(*[F.avg(c) for c in SEGMENT_FEATURES]).alias("centroid"),
+        F.avg(F.when(F.col("left_flag").isNotNull(), (F.col("left_flag") == 1).cast("int"))).alias("left_rate"),
+    )
+
+
 def silhouette_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact mean silhouette of the evaluation-score clustering of current records."""
     pts, res = _eval_fit(spark, data_dir)

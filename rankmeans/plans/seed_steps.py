@@ -158,14 +158,22 @@ def reassign_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("x", "old_cluster_id", "new_cluster_id")
 
 
-def reassign_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nine-number lines of the round-one clusters relabelled against those clusters' own centroids."""
+def _relabelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     pts = nine_field_points(spark, data_dir)
     seeds = _vector_seeds(spark, data_dir)
     first = _one_round(pts, NINE, seeds)
     members = lloyd.label(pts, NINE, seeds).select("batch_id", "line_no", *NINE, F.col("cluster_id").alias("old_cluster_id"))
-    out = compare.reassign_members(members, NINE, [(c.cluster_id, c.centroid) for c in first])
-    return out.select("batch_id", "line_no", "old_cluster_id", "new_cluster_id")
+    return compare.reassign_members(members, NINE, [(c.cluster_id, c.centroid) for c in first])
+
+
+def reassign_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nine-number lines of the round-one clusters relabelled against those clusters' own centroids."""
+    return _relabelled_rows(spark, data_dir).select("batch_id", "line_no", "old_cluster_id", "new_cluster_id")
+
+
+def reassign_members_vector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same relabelling with each member's nine numbers instead of its place in the uploads."""
+    return _relabelled_rows(spark, data_dir).select(F.array(*NINE).alias("features"), "old_cluster_id", "new_cluster_id")
 
 
 def _two_rounds(points: DataFrame, cols: list[str], seeds):
