@@ -22,7 +22,7 @@ SHINGLE, SIMILARITY = 5, 0.8
 #: Bits of a fingerprint, and how many of them may differ.
 BITS, RADIUS = 64, 15
 BLOCK_BITS = BITS // (RADIUS + 1)
-#: Benchmark shingles up to which they are sent to every executor; beyond, the join is shuffled.
+#: Hashes (of benchmark shingles, of documents with hits) up to which they are sent to every executor; beyond, the join is shuffled.
 SMALL = 2_000_000
 
 
@@ -88,7 +88,10 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float
     starts = hits.join(items, "shingle").select(
         "doc_id", "row", "item", "item_id", "n_words", F.greatest(F.col("place") - F.col("at"), F.lit(0)).alias("start_word")
     ).distinct()
-    held = docs.select("doc_id", F.xxhash64(text).alias("row"), text.alias("text")).join(hits.select("row").distinct(), "row", "left_semi")
+    # While the documents with hits are few, their hashes go to the texts, not all texts through a shuffle.
+    touched = saved(hits.select("row").distinct(), "benchmark-rows")
+    touched = F.broadcast(touched) if touched.count() <= SMALL else touched
+    held = docs.select("doc_id", F.xxhash64(text).alias("row"), text.alias("text")).join(touched, "row", "left_semi")
     held = bound(held.dropDuplicates(["row"]), words=word_list(F.col("text"))).select("row", "words")
     window = ["doc_id", "row", "item", "item_id", "n_words", "start_word"]
     content = starts.join(held, "row").select(
