@@ -37,6 +37,8 @@ PASSAGES = 3
 CERTAINTY, BITS = 0.8, 8.0
 #: Words are runs of letters and digits.
 NOT_WORD = r"[^\p{L}\p{N}]+"
+#: Rows up to which a table of hashes is sent to every executor; beyond, the join is shuffled.
+SMALL = 2_000_000
 
 
 SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
@@ -116,11 +118,15 @@ class Disclosure:
     bits: float = BITS
 
 
+def _to_all(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if table.count() <= SMALL else table
+
+
 def disclosing_terms(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
     """Terms that disclose an entity, as ``entity, term``, from ``row, text, spans``.
 
-    Copies of one passage count once.  How often a term occurs is counted over
-    all documents.
+    Copies of one passage count once, and so do copies of one text.  How often a
+    term occurs is counted over all distinct texts.
     """
     around = F.lit(NEAR * 24)
     held = docs.filter(F.size("spans") > 0).select("row", "text", F.explode("spans").alias("s"))
@@ -138,10 +144,15 @@ def disclosing_terms(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFr
     pairs = saved(pairs.filter(F.col("passages") >= rule.passages).join(of_entity, "entity"), "near-entities")
     if pairs.isEmpty():
         return pairs.select("entity", "term")
-    terms = docs.select(F.explode(F.array_distinct(F.split(F.lower("text"), NOT_WORD))).alias("term"))
-    counts = terms.groupBy("term").agg(F.count("*").alias("term_docs"))
+    # Each of n copies counts as 1 / n, so texts need not be brought together to count them once.
+    copies = saved(docs.groupBy("row").agg(F.count("*").alias("copies")), "text-copies")
+    repeated = _to_all(copies.filter(F.col("copies") > 1))
+    terms = docs.select("row", "text").join(repeated, "row", "left").select(
+        (1 / F.coalesce("copies", F.lit(1))).alias("share"), F.explode(F.array_distinct(F.split(F.lower("text"), NOT_WORD))).alias("term")
+    )
+    counts = terms.groupBy("term").agg(F.round(F.sum("share")).alias("term_docs"))
     certainty = F.col("both") / F.col("term_docs")
-    bits = F.log2(certainty * F.lit(docs.count()) / F.col("entity_docs"))
+    bits = F.log2(certainty * F.lit(copies.count()) / F.col("entity_docs"))
     return pairs.join(counts, "term").filter((certainty >= rule.certainty) & (bits >= rule.bits)).select("entity", "term")
 
 
