@@ -4,7 +4,8 @@ Patterns find e-mail addresses, IP addresses, card numbers and phone numbers.
 Their values are the protected entities.  A term near an entity discloses it when
 the corpus hardly ever holds the term without the entity: then whoever reads the
 term knows the entity.  The information it gives is log2 P(entity | term) /
-P(entity); terms above the thresholds are removed from the entity's documents.
+P(entity); terms above the thresholds are removed from every document, for one
+that does not hold the entity gives it away as well.
 """
 
 from __future__ import annotations
@@ -172,19 +173,18 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", rule: Disclosure
     """Add ``pii_spans`` (identifiers) and ``pii_terms`` (disclosing terms) to every row.
 
     Both are arrays of ``start, kind, end, value`` in order of start.  Terms are
-    looked for only in documents that hold the entity they disclose, and never
-    inside an identifier.  A null text counts as empty.  Other columns stay;
+    looked for in all documents, and never inside an identifier.  A null text counts as empty.  Other columns stay;
     columns named like the two new ones are replaced.
     """
     docs = docs.drop("pii_spans", "pii_terms")
     text = F.coalesce(F.col(text_col), F.lit(""))
     found = bound(docs, pii_spans=identifier_spans(text))
     facts = found.select(F.xxhash64(text).alias("row"), text.alias("text"), F.col("pii_spans").alias("spans"))
-    disclosing = disclosing_terms(facts, rule)
+    disclosing = saved(disclosing_terms(facts, rule).select("term").distinct(), "disclosing-terms")
     if disclosing.isEmpty():
         return found.withColumn("pii_terms", _no_spans())
-    held = facts.filter(F.size("spans") > 0).select("row", F.explode("spans.value").alias("v")).select("row", F.lower("v").alias("entity"))
-    of_row = held.join(disclosing, "entity").groupBy(F.col("row").alias("_row")).agg(F.collect_set("term").alias("_terms"))
+    words = docs.select(F.xxhash64(text).alias("_row"), F.explode(F.array_distinct(F.split(F.lower(text), NOT_WORD))).alias("term"))
+    of_row = saved(words.join(_to_all(disclosing), "term").groupBy("_row").agg(F.collect_set("term").alias("_terms")), "texts-with-terms")
     out = found.join(of_row, F.xxhash64(text) == F.col("_row"), "left")
     free = lambda t: ~F.exists("pii_spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))
     terms = F.when(F.col("_terms").isNotNull(), F.filter(_term_spans(text, F.col("_terms")), free)).otherwise(_no_spans())
