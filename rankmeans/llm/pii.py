@@ -1,9 +1,10 @@
 """Personal data: patterns for identifiers, and terms that give a person away by the company they keep.
 
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers.
-Their values are the protected entities.  A term near an entity discloses it when
-the corpus hardly ever holds the term without the entity: then whoever reads the
-term knows the entity.  The information it gives is log2 P(entity | term) /
+Their values are the protected entities.  A term discloses an entity when the
+corpus hardly ever holds the term without the entity: then whoever reads the
+term knows the entity.  How sure that is grows with the texts that hold both, and
+a place right beside an identifier counts like one more text.  The information it gives is log2 P(entity | term) /
 P(entity); terms above the thresholds are removed from every document, for one
 that does not hold the entity gives it away as well.
 """
@@ -30,11 +31,11 @@ PATTERNS = {
 KINDS = list(PATTERNS)
 TERM = "term"
 
-#: Words on each side of an entity that are looked at, and their least length.
+#: Words on each side of an identifier that stand beside it, and the least length of a term.
 NEAR, TERM_CHARS = 6, 4
-#: Different passages in which a term must stand beside the entity.
-PASSAGES = 3
-#: Least share of a term's documents that hold the entity, and least information in bits.
+#: Weight of the doubt against few texts: n of them count n / (n + DOUBT).
+DOUBT = 0.5
+#: Least share of a term's texts that hold the entity, after doubt, and least information in bits.
 CERTAINTY, BITS = 0.8, 8.0
 #: Words are runs of letters and digits.
 NOT_WORD = r"[^\p{L}\p{N}]+"
@@ -114,7 +115,7 @@ def spans_text(spans: Column, names: list[str]) -> Column:
 class Disclosure:
     """Thresholds above which a term gives an entity away."""
 
-    passages: int = PASSAGES
+    doubt: float = DOUBT
     certainty: float = CERTAINTY
     bits: float = BITS
 
@@ -123,38 +124,55 @@ def _to_all(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= SMALL else table
 
 
-def disclosing_terms(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
-    """Terms that disclose an entity, as ``entity, term``, from ``row, text, spans``.
+def _words(text: Column) -> Column:
+    return F.filter(F.split(F.lower(text), NOT_WORD), lambda w: (F.length(w) >= TERM_CHARS) & ~w.rlike("^[0-9]+$"))
 
-    Copies of one passage count once, and so do copies of one text.  How often a
-    term occurs is counted over all distinct texts.
-    """
+
+def _beside(text: Column, spans: Column) -> Column:
+    """Words that stand beside any of the spans."""
     around = F.lit(NEAR * 24)
-    held = docs.filter(F.size("spans") > 0).select("row", "text", F.explode("spans").alias("s"))
-    before = F.substring("text", F.greatest(F.col("s.start") - around, F.lit(0)) + 1, F.least(F.col("s.start"), around))
-    after = F.substring("text", F.col("s.end") + 1, around)
     words = lambda t: F.filter(F.split(t, NOT_WORD), lambda w: w != "")
-    near = held.select(
-        "row", F.lower("s.value").alias("entity"), F.xxhash64(before, after).alias("passage"),
-        F.concat(F.slice(F.reverse(words(before)), 1, NEAR), F.slice(words(after), 1, NEAR)).alias("words"),
-    )
-    of_entity = near.groupBy("entity").agg(F.count_distinct("row").alias("entity_docs"))
-    pairs = near.select("row", "entity", "passage", F.explode(F.array_distinct(F.transform("words", F.lower))).alias("term"))
-    pairs = pairs.filter((F.length("term") >= TERM_CHARS) & ~F.col("term").rlike("^[0-9]+$")).groupBy("entity", "term")
-    pairs = pairs.agg(F.count_distinct("passage").alias("passages"), F.count_distinct("row").alias("both"))
-    pairs = saved(pairs.filter(F.col("passages") >= rule.passages).join(of_entity, "entity"), "near-entities")
-    if pairs.isEmpty():
-        return pairs.select("entity", "term")
-    # Each of n copies counts as 1 / n, so texts need not be brought together to count them once.
+    before = lambda s: F.substring(text, F.greatest(s["start"] - around, F.lit(0)) + 1, F.least(s["start"], around))
+    near = lambda s: F.concat(F.slice(F.reverse(words(before(s))), 1, NEAR), F.slice(words(F.substring(text, s["end"] + 1, around)), 1, NEAR))
+    return _words(F.array_join(F.flatten(F.transform(spans, near)), " "))
+
+
+def disclosing_terms(docs: DataFrame, held: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:
+    """Terms that disclose an entity, as ``term``.
+
+    ``docs`` has ``row, text`` of all documents and ``held`` has ``row, text,
+    spans`` of those with identifiers; ``row`` is a hash of the text.  Copies of
+    one text count once.
+    """
     copies = saved(docs.groupBy("row").agg(F.count("*").alias("copies")), "text-copies")
+    rarity = copies.count() / 2**rule.bits
+    held = saved(held.dropDuplicates(["row"]), "texts-with-entities")
+
+    # Entities that the same texts hold disclose alike and are one group: a long list of them is no more work than one.
+    entity = F.xxhash64(F.lower("value")).alias("entity")
+    places = held.select("row", F.explode("spans.value").alias("value")).select("row", entity).distinct()
+    of_entity = places.groupBy("entity").agg(F.count("*").alias("entity_docs"), F.bit_xor("row").alias("group"))
+    of_entity = _to_all(saved(of_entity.filter(F.col("entity_docs") <= rarity), "rare-entities"))
+    groups = places.join(of_entity, "entity").select("row", "group", "entity_docs").distinct()
+
+    marked = lambda words, beside: F.transform(words, lambda w: F.struct(w.alias("term"), F.lit(beside).alias("beside")))
+    own = held.select("row", F.inline(F.concat(marked(_words(F.col("text")), 0), marked(_beside(F.col("text"), F.col("spans")), 1))))
+    own = own.groupBy("row", "term").agg(F.max("beside").alias("beside"))
+
+    # Each of n copies counts as 1 / n, so texts need not be brought together to count them once.
     repeated = _to_all(copies.filter(F.col("copies") > 1))
-    terms = docs.select("row", "text").join(repeated, "row", "left").select(
-        (1 / F.coalesce("copies", F.lit(1))).alias("share"), F.explode(F.array_distinct(F.split(F.lower("text"), NOT_WORD))).alias("term")
+    terms = docs.join(repeated, "row", "left").select(
+        (1 / F.coalesce("copies", F.lit(1))).alias("share"), F.explode(F.array_distinct(_words(F.col("text")))).alias("term")
     )
-    counts = terms.groupBy("term").agg(F.round(F.sum("share")).alias("term_docs"))
-    certainty = F.col("both") / F.col("term_docs")
-    bits = F.log2(certainty * F.lit(copies.count()) / F.col("entity_docs"))
-    return pairs.join(counts, "term").filter((certainty >= rule.certainty) & (bits >= rule.bits)).select("entity", "term")
+    counts = terms.groupBy(F.xxhash64("term").alias("hash")).agg(F.round(F.sum("share")).alias("term_docs"))
+    counts = counts.filter(F.col("term_docs") <= rarity / rule.certainty)
+
+    pairs = own.join(counts, F.xxhash64("term") == F.col("hash")).join(groups, "row").groupBy("group", "entity_docs", "term", "term_docs")
+    pairs = pairs.agg(F.count("*").alias("both"), F.max("beside").alias("beside"))
+    seen = F.col("both") + F.col("beside")
+    certainty = F.col("both") * seen / (F.col("term_docs") * (seen + rule.doubt))
+    bits = F.log2(certainty * copies.count() / F.col("entity_docs"))
+    return pairs.filter((certainty >= rule.certainty) & (bits >= rule.bits)).select("term").distinct()
 
 
 def _term_spans(text: Column, terms: Column) -> Column:
@@ -179,11 +197,12 @@ def find_personal_data(docs: DataFrame, text_col: str = "text", rule: Disclosure
     docs = docs.drop("pii_spans", "pii_terms")
     text = F.coalesce(F.col(text_col), F.lit(""))
     found = bound(docs, pii_spans=identifier_spans(text))
-    facts = found.select(F.xxhash64(text).alias("row"), text.alias("text"), F.col("pii_spans").alias("spans"))
-    disclosing = saved(disclosing_terms(facts, rule).select("term").distinct(), "disclosing-terms")
+    texts = docs.select(F.xxhash64(text).alias("row"), text.alias("text"))
+    held = found.filter(F.size("pii_spans") > 0).select(F.xxhash64(text).alias("row"), text.alias("text"), F.col("pii_spans").alias("spans"))
+    disclosing = saved(disclosing_terms(texts, held, rule), "disclosing-terms")
     if disclosing.isEmpty():
         return found.withColumn("pii_terms", _no_spans())
-    words = docs.select(F.xxhash64(text).alias("_row"), F.explode(F.array_distinct(F.split(F.lower(text), NOT_WORD))).alias("term"))
+    words = docs.select(F.xxhash64(text).alias("_row"), F.explode(F.array_distinct(_words(text))).alias("term"))
     of_row = saved(words.join(_to_all(disclosing), "term").groupBy("_row").agg(F.collect_set("term").alias("_terms")), "texts-with-terms")
     out = found.join(of_row, F.xxhash64(text) == F.col("_row"), "left")
     free = lambda t: ~F.exists("pii_spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"]))
