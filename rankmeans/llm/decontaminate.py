@@ -20,7 +20,7 @@ from rankmeans.llm.common import bound, read_table, saved
 #: Words of a shingle, and the least similarity of a window and an item.
 SHINGLE, SIMILARITY = 5, 0.8
 #: Bits of a fingerprint, and how many of them may differ.
-BITS, RADIUS = 64, 15
+BITS, RADIUS = 64, 21
 BLOCK_BITS = BITS // (RADIUS + 1)
 #: Hashes (of benchmark shingles, of documents with hits) up to which they are sent to every executor; beyond, the join is shuffled.
 SMALL = 2_000_000

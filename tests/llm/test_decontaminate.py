@@ -30,6 +30,14 @@ def test_finds_planted_items(docs_of, items, prose):
     assert {r.doc_id for r in kept.collect()} == {4, 5, 6, 7}
 
 
+def test_finds_items_at_the_least_similarity(spark, docs_of, prose):
+    texts = [prose(50).split() for _ in range(400)]
+    items = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "item_id long, text string")
+    docs = docs_of((k, " ".join([*t[:25], "other", *t[26:]])) for k, t in enumerate(texts))
+    found = decontaminate.benchmark_passages(docs, items).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(k, k) for k in range(400)}
+
+
 def test_empty_tables(docs_of, items):
     docs = docs_of([(1, "some words that are in no item at all")])
     assert decontaminate.benchmark_passages(docs, items.limit(0)).count() == 0
