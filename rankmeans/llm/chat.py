@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CLOSE = "</turn>\n"
-#: Tokens of a window, and how many of them repeated turns and the system turn may take.
-BUDGET, HISTORY, SYSTEM = 2048, 512, 256
+#: Tokens of a window, and how many of them repeated turns may take.
+BUDGET, HISTORY = 2048, 512
 #: Turns of one conversation whose tokens are summed in one group.
 TURNS_PER_GROUP = 256
 
@@ -41,7 +41,7 @@ def _markup(role: Column, text: Column) -> Column:
 
 
 def _with_offsets(turns: DataFrame) -> DataFrame:
-    """Add ``start``, the tokens before each turn, and ``total``, those of its conversation.
+    """Add ``start``, the tokens before each turn, and ``total`` and ``system``, those of its conversation and system turn.
 
     Sums run within groups of neighbouring turns and then over the groups'
     totals, so a conversation of any length is spread over many tasks.
@@ -49,12 +49,13 @@ def _with_offsets(turns: DataFrame) -> DataFrame:
     turns = turns.withColumn("part", F.floor(F.col("turn") / TURNS_PER_GROUP))
     in_order = Window.partitionBy("conv_id", "part").orderBy("turn", "role", "text")
     turns = turns.withColumn("sum", F.sum("tokens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-    parts = turns.groupBy("conv_id", "part").agg(F.sum("tokens").alias("of_part"))
+    leads = (F.col("sum") == F.col("tokens")) & (F.col("role") == "system")
+    parts = turns.groupBy("conv_id", "part").agg(F.sum("tokens").alias("of_part"), F.max(F.when(leads, F.col("tokens")).otherwise(0)).alias("lead"))
     whole = Window.partitionBy("conv_id")
     parts = parts.select(
         F.col("conv_id").alias("c"), F.col("part").alias("p"),
         (F.sum("of_part").over(whole.orderBy("part")) - F.col("of_part")).alias("before"),
-        F.sum("of_part").over(whole).alias("total"),
+        F.sum("of_part").over(whole).alias("total"), F.first("lead").over(whole.orderBy("part")).alias("system"),
     )
     same = turns.conv_id.eqNullSafe(parts.c) & turns.part.eqNullSafe(parts.p)
     return turns.join(parts, same).withColumn("start", F.col("before") + F.col("sum") - F.col("tokens")).drop(
@@ -62,7 +63,7 @@ def _with_offsets(turns: DataFrame) -> DataFrame:
     )
 
 
-def format_conversations(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY, system: int = SYSTEM) -> DataFrame:
+def format_conversations(turns: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
     """Format ``conv_id, turn, role, text`` rows as windows of at most ``budget`` tokens.
 
     Returns ``conv_id, window_start, n_context, text, loss``: the tokens before
@@ -71,21 +72,24 @@ def format_conversations(turns: DataFrame, budget: int = BUDGET, history: int =
 
     Null texts and roles count as empty.  Turns go by ``turn`` (nulls first),
     then role and text; repeated rows stay.  Null conversation ids form one
-    conversation.  A turn that exceeds the budget by itself gets a window of its
-    own, whole.  A system turn longer than its allowance is not repeated.  Other
-    columns are not looked at.
+    conversation.  The system turn opens every window, whatever its length, and
+    leaves the rest of the budget to the others, at most a third of it to repeated
+    turns.  A turn that exceeds this room by itself gets a window of its own,
+    whole.  Other columns are not looked at.
     """
-    half = max(1, (budget - history - system) // 2)
     turns = turns.select("conv_id", "turn", *[F.coalesce(c, F.lit("")).alias(c) for c in ("role", "text")])
     turns = _with_offsets(turns.withColumn("tokens", turn_tokens(F.col("text"))))
+    room = F.greatest(F.lit(budget) - F.col("system"), F.lit(0))
+    turns = turns.withColumn("history", F.least(F.lit(history), F.floor(room / 3)))
+    half = F.greatest(F.floor((room - F.col("history")) / 2), F.lit(1))
     # Short turns that start in the same half of a body fill at most a whole body; a long one stands alone.
-    span = Window.partitionBy("conv_id", F.floor(F.col("start") / half), F.col("tokens") > half)
-    turns = turns.withColumns({
+    span = Window.partitionBy("conv_id", F.floor(F.col("start") / F.col("half")), F.col("tokens") > F.col("half"))
+    turns = turns.withColumn("half", half).withColumns({
         "first": F.min("start").over(span),
         "end": F.max(F.col("start") + F.col("tokens")).over(span),
-        "opens": (F.col("start") == 0) & (F.col("role") == "system") & (F.col("tokens") <= system),
+        "opens": (F.col("start") == 0) & (F.col("role") == "system"),
     })
-    again = (F.col("end") < F.col("total")) & (F.col("end") - F.col("start") <= history) & ~F.col("opens")
+    again = (F.col("end") < F.col("total")) & (F.col("end") - F.col("start") <= F.col("history")) & ~F.col("opens")
     placed = turns.select(
         "conv_id", "start", _markup(F.col("role"), F.col("text")).alias("markup"),
         (F.length(escape(F.col("text")))).alias("length"), F.col("role"),
