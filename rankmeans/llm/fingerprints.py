@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rankmeans.llm.common import bound
 
 #: Words of a run, places of a fingerprint, and runs whose order makes one place.
-RUN, PLACES, ORDERED = 3, 16, 2
+RUN, PLACES, ORDERED = 3, 64, 2
 #: A hash and a word's position share a long: the position has the low bits.
 POSITION_BITS = 24
 POSITION = (1 << POSITION_BITS) - 1
@@ -62,14 +62,18 @@ def _smallest(runs: Column) -> Column:
     return F.filter(runs, lambda x, i: (i < ORDERED) | (_range_of(F.get(runs, i - ORDERED)) != _range_of(x)))
 
 
-def _places(chosen: Column) -> Column:
-    """One value for each range: a hash of its runs in text order, null for an empty range."""
+def _places(chosen: Column, ranges: Column) -> Column:
+    """One value for each range: a hash of its runs in text order, null for an empty range.
+
+    ``ranges`` has the range of each chosen hash; those of one range are neighbours.
+    """
+    first = lambda p: F.greatest(F.array_position(ranges, p), F.lit(1)).cast("int")
     in_text = lambda p: F.array_sort(
-        F.filter(chosen, lambda x: _range_of(x) == p),
+        F.filter(F.slice(chosen, first(p), ORDERED), lambda x: _range_of(x) == p),
         lambda a, b: (a.bitwiseAND(POSITION) - b.bitwiseAND(POSITION)).cast("int"),
     )
     value = lambda runs: F.when(F.size(runs) > 0, F.xxhash64(F.transform(runs, lambda x: F.shiftright(x, POSITION_BITS))))
-    return F.transform(F.sequence(F.lit(0), F.lit(PLACES - 1)), lambda p: value(in_text(p)))
+    return F.transform(F.sequence(F.lit(0).cast("long"), F.lit(PLACES - 1).cast("long")), lambda p: value(in_text(p)))
 
 
 def with_fingerprint(df: DataFrame, text_col: str, name: str) -> DataFrame:
@@ -85,7 +89,8 @@ def with_fingerprint(df: DataFrame, text_col: str, name: str) -> DataFrame:
     steps = bound(steps, _runs=_run_hashes(F.col("_words"))).drop("_words")
     steps = bound(steps, _hashes=_numbered(F.col("_runs"))).drop("_runs")
     steps = bound(steps, _chosen=_smallest(F.col("_hashes"))).drop("_hashes")
-    return steps.withColumn(name, _places(F.col("_chosen"))).drop("_chosen")
+    steps = bound(steps, _ranges=F.transform("_chosen", _range_of))
+    return steps.withColumn(name, _places(F.col("_chosen"), F.col("_ranges"))).drop("_chosen", "_ranges")
 
 
 def likeness(a: Column, b: Column) -> Column:

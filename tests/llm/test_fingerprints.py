@@ -19,6 +19,18 @@ def test_likeness_falls_with_edits_and_order(docs_of, prose):
     assert near[4] < 1
 
 
+def test_edited_texts_are_nearer_than_others(docs_of, prose):
+    texts = [prose(60).split() for _ in range(1000)]
+    edited = [" ".join(t[:40] + texts[k - 1][:20]) for k, t in enumerate(texts)]
+    prints = lambda rows, name: fingerprints.with_fingerprint(docs_of(enumerate(rows)), "text", name).select("doc_id", name)
+    own, changed = prints([" ".join(t) for t in texts], "own"), prints(edited, "changed")
+    other = own.selectExpr("(doc_id + 500) % 1000 as doc_id", "own as other")
+    near = fingerprints.likeness
+    rows = own.join(changed, "doc_id").join(other, "doc_id")
+    nearer = rows.filter(near(rows["own"], rows["changed"]) > near(rows["own"], rows["other"]))
+    assert nearer.count() >= 999
+
+
 def test_odd_texts(docs_of, odd_texts):
     docs = fingerprints.with_fingerprint(docs_of([*enumerate(odd_texts), (None, "a")]), "text", "fp")
     rows = {r.doc_id: fp for r in docs.collect() for fp in [r.fp]}
