@@ -1,6 +1,7 @@
 """URL filtering by host and path rules and, where no rule fits, by a path-template tree.
 
-The pages that rules decide are the labelled ones.  Every host has a tree of
+Pages that rules decide are labelled by them, and all others by the quality of
+their text.  Every host has a tree of
 path segments.  Numbers and identifiers, and segments that hardly ever repeat,
 become wildcards; branches whose labelled shares do not differ beyond chance
 from their parent's are merged.  A template is rejected when its smoothed share
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankmeans.llm.common import read_table, saved
+from rankmeans.llm.quality import fit_quality, quality_score
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -32,6 +34,10 @@ WIDE = 20
 #: Labelled pages, half of them blocked, that every template starts from.
 PRIOR_PAGES = 5.0
 REJECT_SHARE = 0.8
+#: Quality of a page's text below which the page counts as blocked for its template.
+POOR = 0.5
+#: What a page does not show as text.
+MARKUP = r"(?is)<(script|style|nav)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>"
 
 
 def url_host(url: Column) -> Column:
@@ -105,19 +111,32 @@ def template_verdicts(pages: DataFrame) -> DataFrame:
     )
 
 
-def judge_urls(pages: DataFrame, id_col: str, url_col: str, rules: tuple[tuple[str, str], ...] = SITE_RULES) -> DataFrame:
+def page_text(html: Column) -> Column:
+    """The text that a page shows, without its menus."""
+    return F.trim(F.regexp_replace(F.regexp_replace(F.coalesce(html, F.lit("")), MARKUP, " "), r"\s+", " "))
+
+
+def judge_urls(
+    pages: DataFrame, id_col: str, url_col: str, rules: tuple[tuple[str, str], ...] = SITE_RULES, poor: Column | None = None
+) -> DataFrame:
     """Allow or block each page's url.
 
+    ``poor`` tells whether a page is bad by its content; templates learn from it
+    where no rule fits.  Null means unknown.
+
     Returns ``id_col, host, path, rule, verdict, template, purity``, a row for
-    each input row; other columns are not looked at.  Null urls and urls
+    each input row; other columns are looked at only by ``poor``.  Null urls and urls
     without ``://`` have an empty host and path and are judged like any others.
     """
     verdicts = F.create_map(*[F.lit(x) for pair in rules for x in pair]) if rules else F.create_map().cast("map<string,string>")
-    page = pages.select(F.col(id_col), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"))
+    poor = F.lit(None) if poor is None else poor
+    page = pages.select(
+        F.col(id_col), url_host(F.col(url_col)).alias("host"), url_path(F.col(url_col)).alias("path"), poor.cast("long").alias("poor")
+    )
     page = page.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     page = page.withColumn("ruled", F.get(F.filter(F.array(verdicts[F.col("rule")]), lambda v: v.isNotNull()), F.lit(0)))
     page = page.withColumn("segments", shaped_segments(F.col("path")))
-    label = (F.col("ruled") == "block").cast("long").alias("label")
+    label = F.coalesce((F.col("ruled") == "block").cast("long"), "poor").alias("label")
     learned = template_verdicts(page.select("host", "segments", label))
     return page.join(learned, ["host", "segments"], "left").select(
         id_col, "host", "path", "rule",
@@ -128,4 +147,6 @@ def judge_urls(pages: DataFrame, id_col: str, url_col: str, rules: tuple[tuple[s
 
 def judge_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict on the url of every crawled page."""
-    return judge_urls(read_table(spark, data_dir, "pages"), "page_id", "url")
+    net = fit_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    poor = None if net is None else quality_score(page_text(F.col("html")), net) < POOR
+    return judge_urls(read_table(spark, data_dir, "pages"), "page_id", "url", poor=poor)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from rankmeans.llm import urls
 
 RULES = (("example.com/bad/", "block"), ("example.com/", "allow"), ("org/", "block"))
@@ -25,6 +27,18 @@ def test_hosts_paths_and_longest_rule(spark):
     ]
 
 
+def test_templates_learn_from_content_where_no_rule_fits(spark):
+    pages = [(k, f"http://a.example/{'junk' if k % 2 else 'news'}/{k}", k % 2 == 1 and k != 1) for k in range(80)]
+    table = spark.createDataFrame(pages, "page_id long, url string, bad boolean")
+    found = urls.judge_urls(table, "page_id", "url", (), F.col("bad")).collect()
+    assert {r.page_id for r in found if r.verdict == "block"} == set(range(1, 80, 2))
+
+
+def test_page_text(spark):
+    html = "<nav><a>menu</a></nav><!-- a > b --><script>var t='</p>';</script><p>One <b>two</b></p>"
+    assert spark.range(1).select(urls.page_text(F.lit(html))).first()[0] == "One two"
+
+
 def test_empty_table(spark):
     table = spark.createDataFrame([], "page_id long, url string")
     assert urls.judge_urls(table, "page_id", "url").count() == 0
