@@ -31,6 +31,8 @@ from rankmeans.llm.common import read_table
 PLAIN, PREFIX_FIRST, SUFFIX_FIRST = "plain", "psm", "spm"
 #: Keys of a document's facts: before all its pieces, and after them.
 FIRST, LAST = -1, 1 << 62
+#: Bytes of text for each sorted partition, so that a task sorts in memory however large the table is.
+PARTITION_BYTES = 32_000_000
 
 Piece = tuple[tuple[int, int, int], object]
 
@@ -110,15 +112,15 @@ def _sorted(pieces: RDD, partitions: int) -> RDD:
     return pieces.repartitionAndSortWithinPartitions(partitions, by_document)
 
 
-def _partitions(df: DataFrame, source: RDD) -> int:
-    """As many as the table is read in, so that they grow with it."""
-    return max(source.getNumPartitions(), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+def _partitions(docs: DataFrame) -> int:
+    size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    return 1 + size // PARTITION_BYTES
 
 
 def output_pieces(docs: DataFrame, rule: Infill = Infill()) -> RDD:
     """Facts and output pieces of every document, each document's in order within one partition."""
     rows = docs.select(F.monotonically_increasing_id(), "doc_id", F.coalesce("text", F.lit(""))).rdd
-    return _sorted(rows.flatMap(lambda r: _output(r[0], r[1], r[2], rule)), _partitions(docs, rows))
+    return _sorted(rows.flatMap(lambda r: _output(r[0], r[1], r[2], rule)), _partitions(docs))
 
 
 def read_parts(form: str, pieces: Iterator[str], rule: Infill) -> Iterator[tuple[int, str]]:
