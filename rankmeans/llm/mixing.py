@@ -92,7 +92,8 @@ def draw_probabilities(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
     share = F.col("weight") * F.lit(mix.keep * everything) / F.col("tokens")
     odds = rake(cells, mix).select(*MARGINS, F.least(share, F.lit(1.0)).alias("probability"))
     lot = F.shiftrightunsigned(F.xxhash64("doc_id", "row", F.lit(mix.seed)), 11) / F.lit(float(1 << 53))
-    return facts.join(odds, list(MARGINS)).withColumn("chosen", lot < F.col("probability"))
+    drawn = facts.join(odds, list(MARGINS)).withColumn("chosen", lot < F.col("probability"))
+    return drawn.select("doc_id", "row", *MARGINS, "n_tokens", "probability", "chosen")
 
 
 def mixed(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
