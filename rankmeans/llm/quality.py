@@ -156,13 +156,15 @@ def held_out(doc_id: Column) -> Column:
 def fit_quality(docs: DataFrame, labels: DataFrame, texts: int = TRAINING_TEXTS) -> Network | None:
     """Learn from at most ``texts`` labelled documents, none of them held out or over ``TRAINING_BYTES``.
 
-    Which ones is decided by a hash of their id.  Null and repeated labels of a
-    document are left out.  Returns None when nothing is labelled.
+    Which ones is decided by a hash of their id, before any text is read.  Null
+    and repeated labels of a document are left out; if a document's id repeats,
+    its smallest text counts.  Returns None when nothing is labelled.
     """
     known = labels.groupBy("doc_id").agg(F.min("quality").alias("good"), F.max("quality").alias("same"))
     known = known.filter((F.col("good") == F.col("same")) & ~held_out(F.col("doc_id")))
+    picked = known.select("doc_id", "good").orderBy(F.xxhash64("doc_id"), "doc_id").limit(texts)
     usable = docs.select("doc_id", F.encode("text", "UTF-8").alias("raw")).filter(F.length("raw") <= TRAINING_BYTES)
-    rows = usable.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "raw").limit(texts).select("raw", "good").collect()
+    rows = usable.join(F.broadcast(picked), "doc_id").groupBy("doc_id", "good").agg(F.min("raw").alias("raw")).orderBy("doc_id").collect()
     if not rows:
         return None
     return train([bytes(r.raw) for r in rows], np.array([r.good for r in rows], dtype=np.float32))
