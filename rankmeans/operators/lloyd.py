@@ -5,6 +5,9 @@ them as literals, so each round is one narrow assignment projection inside
 generated code followed by one partial-plus-final hash aggregate that shuffles
 at most ``m`` rows per task.  Each round is one action returning ``m`` rows;
 every round is planned afresh from the cached points, so lineage never grows.
+Points lie in blocks, and a round reads only those that a border between
+clusters runs through (:mod:`rankmeans.operators.blocks`).  Sums are exact, so
+centroids are equal to the last bit however the points are spread over tasks.
 
 Rules that differ from textbook k-means, all kept on purpose:
 
@@ -27,16 +30,19 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankmeans.functions.exact_sums import Grid, grid_for
 from rankmeans.functions.nearest import nearest
 from rankmeans.operators import seeding
+from rankmeans.operators.blocks import Points, Won, in_blocks, won_aggregates, won_of
 from rankmeans.operators.ranks import DEFAULT_BUCKETS, long_values, rank_intervals
 from rankmeans.session import keep
 
 DEFAULT_TOL = 1e-9
 
-# Rows per task of a cached point table; small tables are coalesced so that a
-# round over a few thousand distinct values is not split into many tiny tasks.
+# Rows per task of a cached point table: a round over a few thousand distinct
+# values is not split into many tiny tasks, and a huge table not into huge ones.
 ROWS_PER_TASK = 25_000
+MOST_ROWS_PER_TASK = 2_000_000
 
 # Rank queries sort one value-range bucket per task; these bound its size.
 ROWS_PER_BUCKET = 1_000_000
@@ -52,8 +58,8 @@ class Cluster:
     cluster_id: int
     centroid: list[float]
     n_members: int
-    min_value: list[float] | None = None
-    max_value: list[float] | None = None
+    min_value: list[float]
+    max_value: list[float]
 
 
 @dataclass
@@ -68,6 +74,7 @@ class FitResult:
     rounds: int
     converged: bool
     history: list[list[Cluster]] = field(default_factory=list)
+    rows_read: list[int] = field(default_factory=list)
 
     def centroids(self) -> list[tuple[int, list[float]]]:
         return [(c.cluster_id, c.centroid) for c in self.clusters]
@@ -140,62 +147,52 @@ def _check_init(init: Sequence[tuple[int, Sequence[float]]], dims: int) -> list[
     return sorted(out)
 
 
+def _checked(facts, dims: int) -> tuple[int, list[float], list[Grid]]:
+    """Point count, widths and sum grids of the dimensions; fails on points that cannot be clustered."""
+    if facts["bad"]:
+        raise ValueError(f"{facts['bad']} points have a null, NaN or infinite coordinate")
+    n = int(facts["n"] or 0)
+    ranges = [(facts[f"lo{i}"] or 0.0, facts[f"hi{i}"] or 0.0) for i in range(dims)]
+    return n, [hi - lo for lo, hi in ranges], [grid_for(max(abs(lo), abs(hi)), n) for lo, hi in ranges]
+
+
 def prepare_points(
     data: DataFrame, cols: Sequence[str | Column], weight: str | None = None, collapse: bool | str = "auto"
-) -> tuple[DataFrame, int, int]:
-    """Project, validate and cache the points as ``f0..``, ``w``.
+) -> tuple[Points, int, int]:
+    """Project, validate and cache the points as ``f0..``, ``w`` in blocks.
 
     Returns the cached table, the point count ``n`` (weights summed) and the
-    number of rows actually cached.  A null, NaN or infinite coordinate fails.
+    number of rows before equal points were collapsed into one.  A null, NaN or
+    infinite coordinate fails.
     """
     cs = _cols(cols)
     dims = len(cs)
     fcols = [f"f{i}" for i in range(dims)]
     w = F.col(weight).cast("long") if weight else F.lit(1).cast("long")
     pts = data.select(*[c.cast("double").alias(f) for c, f in zip(cs, fcols)], w.alias("w"))
+    merged = lambda df: df.groupBy(*fcols).agg(F.sum("w").alias("w"))
     bad = F.lit(False)
     for f in fcols:
         bad = bad | _bad_value(F.col(f))
-    if collapse == "auto" and dims > 1:
-        # Cache the projected points first so upstream work (parsing, the
-        # de-duplication shuffle) runs once, then decide from a sketch whether
-        # collapsing equal points pays.
-        raw = keep(pts)
-        stats = raw.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.approx_count_distinct(F.xxhash64(*fcols)).alias("distinct"),
-            F.count_if(bad).alias("bad"),
-        ).first()
-        if stats["bad"]:
-            raw.unpersist()
-            raise ValueError(f"{stats['bad']} points have a null, NaN or infinite coordinate")
-        if stats["distinct"] >= 0.5 * stats["rows"]:
-            n = raw.agg(F.sum("w")).first()[0]
-            return right_size(raw, int(stats["rows"])), int(n or 0), int(stats["rows"])
-        table = keep(raw.groupBy(*fcols).agg(F.sum("w").alias("w")))
-        stats = table.agg(F.sum("w").alias("n"), F.count(F.lit(1)).alias("rows"), F.count_if(bad).alias("bad")).first()
+    facts = [F.sum("w").alias("n"), F.count(F.lit(1)).alias("rows"), F.count_if(bad).alias("bad")]
+    facts += [agg(f).alias(f"{side}{i}") for i, f in enumerate(fcols) for side, agg in (("lo", F.min), ("hi", F.max))]
+    undecided = collapse == "auto" and dims > 1
+    if undecided:
+        facts.append(F.approx_count_distinct(F.xxhash64(*fcols)).alias("distinct"))
+    # Cached first, so that work upstream (parsing, de-duplication) runs once.
+    raw = keep(pts if undecided or not collapse else merged(pts))
+    try:
+        got = raw.agg(*facts).first()
+        n, spreads, grids = _checked(got, dims)
+        rows = int(got["rows"])
+        repeated = undecided and got["distinct"] < 0.5 * rows
+        held = int(got["distinct"]) if repeated else rows
+        table = merged(raw) if repeated else raw
+        shuffled = int(data.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = max(1, min(-(-held // ROWS_PER_TASK), max(shuffled, held // MOST_ROWS_PER_TASK)))
+        return in_blocks(table, spreads, grids, held, tasks), n, rows
+    finally:
         raw.unpersist()
-        return right_size(table, int(stats["rows"])), int(stats["n"] or 0), int(stats["rows"])
-    if collapse == "auto":
-        collapse = True
-    table = pts.groupBy(*fcols).agg(F.sum("w").alias("w")) if collapse else pts
-    table = keep(table)
-    stats = table.agg(F.sum("w").alias("n"), F.count(F.lit(1)).alias("rows"), F.count_if(bad).alias("bad")).first()
-    if stats["bad"]:
-        table.unpersist()
-        raise ValueError(f"{stats['bad']} points have a null, NaN or infinite coordinate")
-    return right_size(table, int(stats["rows"])), int(stats["n"] or 0), int(stats["rows"])
-
-
-def right_size(table: DataFrame, rows: int) -> DataFrame:
-    """Fewer partitions for a small cached table; large tables keep their parallelism."""
-    want = max(1, -(-rows // ROWS_PER_TASK))
-    if want < table.rdd.getNumPartitions():
-        small = keep(table.coalesce(want))
-        small.count()
-        table.unpersist()
-        return small
-    return table
 
 
 def bucket_count(rows: int | None, dims: int) -> int:
@@ -206,10 +203,10 @@ def bucket_count(rows: int | None, dims: int) -> int:
 
 
 def rank_seeds(
-    table: DataFrame, dims: int, n: int, k: int, rule: str, rows: int | None = None
+    points: Points, dims: int, n: int, k: int, rule: str, rows: int | None = None
 ) -> tuple[list[int], list[tuple[int, list[float]]]]:
     """Seeds by the rank rule, each dimension sorted on its own, duplicates kept."""
-    spark = table.sparkSession
+    table, spark = points.frame, points.frame.sparkSession
     ranks = seeding.seed_ranks(n, k, rule)
     fcols = [f"f{i}" for i in range(dims)]
     if dims == 1:
@@ -228,43 +225,38 @@ def rank_seeds(
     return ranks, [(j, coords[j]) for j in range(len(ranks))]
 
 
-def round_query(table: DataFrame, dims: int, centroids: Sequence[tuple[int, Sequence[float]]], track_range: bool) -> DataFrame:
+def round_query(
+    points: Points, dims: int, centroids: Sequence[tuple[int, Sequence[float]]], blocks: Column | None = None
+) -> DataFrame:
     """The per-cluster sums of one round: assignment projection plus partial/final aggregate."""
     fcols = [F.col(f"f{i}") for i in range(dims)]
-    near = nearest(fcols, centroids)
-    assigned = table.select((-near["nid"]).cast("int").alias("cluster_id"), *fcols, "w")
-    aggs = [F.sum("w").alias("n")] + [F.sum(F.col(f"f{i}") * F.col("w")).alias(f"s{i}") for i in range(dims)]
-    if track_range:
-        aggs += [F.min(f"f{i}").alias(f"lo{i}") for i in range(dims)]
-        aggs += [F.max(f"f{i}").alias(f"hi{i}") for i in range(dims)]
-    return assigned.groupBy("cluster_id").agg(*aggs)
-
-
-def lloyd_round(table: DataFrame, dims: int, centroids: Sequence[tuple[int, Sequence[float]]], track_range: bool) -> list[Cluster]:
-    """One assignment plus one centroid update; one action returning ``m`` rows."""
-    rows = round_query(table, dims, centroids, track_range).collect()
-    out = []
-    for r in sorted(rows, key=lambda r: r["cluster_id"]):
-        n = int(r["n"])
-        out.append(
-            Cluster(
-                cluster_id=int(r["cluster_id"]),
-                centroid=[r[f"s{i}"] / n for i in range(dims)],
-                n_members=n,
-                min_value=[r[f"lo{i}"] for i in range(dims)] if track_range else None,
-                max_value=[r[f"hi{i}"] for i in range(dims)] if track_range else None,
-            )
-        )
-    return out
+    table = points.frame if blocks is None else points.frame.where(blocks)
+    assigned = table.select((-nearest(fcols, centroids)["nid"]).cast("int").alias("cluster_id"), *fcols, "w")
+    return assigned.groupBy("cluster_id").agg(*won_aggregates(points.grids))
+
+
+def _cluster(cluster_id: int, won: Won, grids: Sequence[Grid]) -> Cluster:
+    centroid = [g.mean(s, won.n) for g, s in zip(grids, won.sums, strict=True)]
+    return Cluster(int(cluster_id), centroid, won.n, won.low.tolist(), won.high.tolist())
+
+
+def lloyd_round(points: Points, dims: int, centroids: Sequence[tuple[int, Sequence[float]]]) -> list[Cluster]:
+    """One assignment plus one centroid update; at most one action returning ``m`` rows."""
+    won, blocks, rows = points.settled(centroids)
+    points.read.append(rows)
+    if blocks is not None:
+        for r in round_query(points, dims, centroids, blocks).collect():
+            new = won_of(r, points.grids)
+            won[r["cluster_id"]] = won[r["cluster_id"]].add(new) if r["cluster_id"] in won else new
+    return [_cluster(cid, won[cid], points.grids) for cid in sorted(won)]
 
 
 def iterate(
-    table: DataFrame,
+    points: Points,
     dims: int,
     start: Sequence[tuple[int, Sequence[float]]],
     max_iter: int | None = None,
     tol: float = DEFAULT_TOL,
-    track_range: bool | None = None,
     on_round=None,
     first_round: int = 1,
 ) -> tuple[list[Cluster], int, bool, list[list[Cluster]]]:
@@ -274,13 +266,12 @@ def iterate(
     to persist restart state.  Returns final clusters, rounds run (counting from
     ``first_round``), whether the last round changed nothing, and the history.
     """
-    track = dims == 1 if track_range is None else track_range
     cents = list(start)
     history: list[list[Cluster]] = []
     rnd = first_round - 1
     while True:
         rnd += 1
-        new = lloyd_round(table, dims, cents, track)
+        new = lloyd_round(points, dims, cents)
         history.append(new)
         moved = changed(cents, new, tol)
         cents = [(c.cluster_id, c.centroid) for c in new]
@@ -302,7 +293,6 @@ def fit_points(
     max_iter: int | None = None,
     tol: float = DEFAULT_TOL,
     collapse: bool | str = "auto",
-    track_range: bool | None = None,
 ) -> FitResult:
     """Fit k-means on the given columns of ``data``.
 
@@ -310,18 +300,18 @@ def fit_points(
     come from ``init`` (cluster ids as given) or from the rank ``rule``.
     """
     dims = len(cols)
-    table, n, rows = prepare_points(data, cols, weight, collapse)
+    points, n, rows = prepare_points(data, cols, weight, collapse)
     try:
         if init is not None:
             if n < 1:
                 raise ValueError("cannot cluster an empty input")
             seeds, ranks = _check_init(init, dims), None
         else:
-            ranks, seeds = rank_seeds(table, dims, n, int(k), rule, rows)
-        clusters, rounds, converged, history = iterate(table, dims, seeds, max_iter, tol, track_range)
+            ranks, seeds = rank_seeds(points, dims, n, int(k), rule, rows)
+        clusters, rounds, converged, history = iterate(points, dims, seeds, max_iter, tol)
     finally:
-        table.unpersist()
-    return FitResult(dims, n, seeds, ranks, clusters, rounds, converged, history)
+        points.unpersist()
+    return FitResult(dims, n, seeds, ranks, clusters, rounds, converged, history, points.read)
 
 
 def fit_scalar(data: DataFrame, col: str | Column = "x", k: int = 3, **kw) -> FitResult:
@@ -337,10 +327,10 @@ def fit_vectors(data: DataFrame, cols: Sequence[str | Column], k: int = 3, **kw)
 
 
 def rank_seeds_many(
-    table: DataFrame, dims: int, n: int, specs: dict[int, tuple[int, str]]
+    points: Points, dims: int, n: int, specs: dict[int, tuple[int, str]]
 ) -> dict[int, list[tuple[int, list[float]]]]:
     """Rank seeds for several ``fit_id -> (k, rule)`` on one point table, in one query."""
-    spark = table.sparkSession
+    table, spark = points.frame, points.frame.sparkSession
     fcols = [f"f{i}" for i in range(dims)]
     if dims == 1:
         counts = table.select(F.lit(0).alias("dim"), F.col("f0").alias("value"), F.col("w").alias("cnt"))
@@ -358,7 +348,7 @@ def rank_seeds_many(
 
 
 def iterate_many(
-    table: DataFrame,
+    points: Points,
     dims: int,
     starts: dict[int, Sequence[tuple[int, Sequence[float]]]],
     max_iter: int | None = None,
@@ -382,29 +372,15 @@ def iterate_many(
         for part in _passes(active, cents):
             # Label every fit in one projection first; the generator then only
             # fans out small (fit_id, cluster_id) pairs.
-            labels = table.select(
+            labels = points.frame.select(
                 *[(-nearest(fcols, cents[fid])["nid"]).cast("int").alias(f"_c{fid}") for fid in part], *fcols, "w"
             )
             picks = F.array(*[F.struct(F.lit(fid).alias("fit_id"), F.col(f"_c{fid}").alias("cluster_id")) for fid in part])
             assigned = labels.select(F.explode(picks).alias("_p"), *fcols, "w").select("_p.fit_id", "_p.cluster_id", *fcols, "w")
-            rows += assigned.groupBy("fit_id", "cluster_id").agg(
-                F.sum("w").alias("n"),
-                *[F.sum(F.col(f"f{i}") * F.col("w")).alias(f"s{i}") for i in range(dims)],
-                *[F.min(f"f{i}").alias(f"lo{i}") for i in range(dims)],
-                *[F.max(f"f{i}").alias(f"hi{i}") for i in range(dims)],
-            ).collect()
+            rows += assigned.groupBy("fit_id", "cluster_id").agg(*won_aggregates(points.grids)).collect()
         by_fit: dict[int, list[Cluster]] = {fid: [] for fid in active}
         for r in sorted(rows, key=lambda r: (r["fit_id"], r["cluster_id"])):
-            n = int(r["n"])
-            by_fit[r["fit_id"]].append(
-                Cluster(
-                    int(r["cluster_id"]),
-                    [r[f"s{i}"] / n for i in range(dims)],
-                    n,
-                    [r[f"lo{i}"] for i in range(dims)],
-                    [r[f"hi{i}"] for i in range(dims)],
-                )
-            )
+            by_fit[r["fit_id"]].append(_cluster(r["cluster_id"], won_of(r, points.grids), points.grids))
         for fid in active:
             new = by_fit[fid]
             moved = changed(cents[fid], new, tol)
@@ -431,12 +407,12 @@ def _passes(active: list[int], cents: dict[int, list]) -> list[list[int]]:
     return out
 
 
-def squared_error_many(table: DataFrame, dims: int, fits: dict[int, Sequence[tuple[int, Sequence[float]]]]) -> dict[int, float]:
+def squared_error_many(points: Points, dims: int, fits: dict[int, Sequence[tuple[int, Sequence[float]]]]) -> dict[int, float]:
     """Sum over points of the squared distance to the nearest centroid, for several fits in one pass."""
     fcols = [F.col(f"f{i}") for i in range(dims)]
     out: dict[int, float] = {}
     for part in _passes(list(fits), {fid: list(c) for fid, c in fits.items()}):
-        dists = table.select(*[nearest(fcols, fits[fid])["d"].alias(f"_d{fid}") for fid in part], "w")
+        dists = points.frame.select(*[nearest(fcols, fits[fid])["d"].alias(f"_d{fid}") for fid in part], "w")
         per = F.array(*[F.struct(F.lit(fid).alias("fit_id"), F.col(f"_d{fid}").alias("d")) for fid in part])
         rows = (
             dists.select(F.explode(per).alias("_p"), "w")

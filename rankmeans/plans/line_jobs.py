@@ -216,7 +216,7 @@ def kmeans_random_restarts(spark: SparkSession, data_dir: str, k: int = DEFAULT_
     pts = L.row_points(deduped_lines(spark, data_dir))
     table, _, _ = prepare_points(pts, NINE)
     try:
-        starts = {r: random_starts(table, 9, k, RESTART_SEED + r) for r in range(restarts)}
+        starts = {r: random_starts(table.frame, 9, k, RESTART_SEED + r) for r in range(restarts)}
         fits = iterate_many(table, 9, starts)
         sse = squared_error_many(table, 9, {r: [(c.cluster_id, c.centroid) for c in fits[r][0]] for r in fits})
     finally:

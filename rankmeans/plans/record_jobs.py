@@ -230,8 +230,8 @@ def kmeans_plusplus_fit(spark: SparkSession, data_dir: str, k: int = DEFAULT_K,
     dims = len(R.RECORD_FEATURES)
     table, n, _ = lloyd.prepare_points(pts, [f"f{i}" for i in range(dims)])
     try:
-        seeds = plusplus_seeds(table, dims, k, seed)
-        clusters, rounds, converged, _ = lloyd.iterate(table, dims, seeds, track_range=False)
+        seeds = plusplus_seeds(table.frame, dims, k, seed)
+        clusters, rounds, converged, _ = lloyd.iterate(table, dims, seeds)
         sse = lloyd.squared_error_many(table, dims, {0: [(c.cluster_id, c.centroid) for c in clusters]})[0]
     finally:
         table.unpersist()

@@ -129,7 +129,7 @@ def centroid_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 def _one_round(points: DataFrame, cols: list[str], seeds) -> list[lloyd.Cluster]:
     table, _, _ = lloyd.prepare_points(points, cols)
     try:
-        return lloyd.lloyd_round(table, len(cols), seeds, track_range=False)
+        return lloyd.lloyd_round(table, len(cols), seeds)
     finally:
         table.unpersist()
 
@@ -179,8 +179,8 @@ def reassign_members_vector(spark: SparkSession, data_dir: str) -> DataFrame:
 def _two_rounds(points: DataFrame, cols: list[str], seeds):
     table, _, _ = lloyd.prepare_points(points, cols)
     try:
-        first = lloyd.lloyd_round(table, len(cols), seeds, track_range=False)
-        second = lloyd.lloyd_round(table, len(cols), [(c.cluster_id, c.centroid) for c in first], track_range=False)
+        first = lloyd.lloyd_round(table, len(cols), seeds)
+        second = lloyd.lloyd_round(table, len(cols), [(c.cluster_id, c.centroid) for c in first])
     finally:
         table.unpersist()
     return first, second

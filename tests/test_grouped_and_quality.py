@@ -109,8 +109,8 @@ def test_plusplus_seeds_are_distinct_input_points_and_repeatable(spark):
     points = {(a, b) for _, a, b in rows}
     table, n, _ = lloyd.prepare_points(df, ["a", "b"])
     try:
-        first = plusplus_seeds(table, 2, 4, seed=5)
-        again = plusplus_seeds(table.repartition(3), 2, 4, seed=5)
+        first = plusplus_seeds(table.frame, 2, 4, seed=5)
+        again = plusplus_seeds(table.frame.repartition(3), 2, 4, seed=5)
     finally:
         table.unpersist()
     coords = [tuple(c) for _, c in first]

@@ -16,7 +16,7 @@ def test_round_has_no_python_and_combines_before_its_only_shuffle(spark, small_d
     table, n, _ = lloyd.prepare_points(nine_field_points(spark, small_dir), [f"f{i}" for i in range(9)])
     try:
         cents = [(0, [0.5, 0.7, 3, 150, 4, 0, 0, 0, 1]), (1, [0.5, 0.7, 3, 250, 4, 0, 0, 0, 1])]
-        plan = _plan(lloyd.round_query(table, 9, cents, False))
+        plan = _plan(lloyd.round_query(table, 9, cents))
     finally:
         table.unpersist()
     final = plan.split("== Final Plan ==")[1]
