@@ -13,6 +13,7 @@ from rankmeans.operators.lloyd import FitResult, fit_points, iterate_many, label
 from rankmeans.plans.common import DEFAULT_COLUMN, DEFAULT_K, NINE, deduped_lines, run_dir
 from rankmeans.session import keep
 from rankmeans.sources import lines as L
+from rankmeans.sources.saved_clusters import SEPARATORS, load_clusters
 from rankmeans.sources.text import export_scalar, export_vector
 
 TOP_K = 10
@@ -91,6 +92,20 @@ def cluster_launcher_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "job string, cluster_id int, centroid array<double>, n_members bigint")
 
 
+def load_saved_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the exports of both jobs into one typed table, so that saved clusters can be joined and compared.
+
+    One row per job, cluster and distinct member, read from the written text alone.
+    """
+    out = run_dir(spark, "load_saved_clusters_job")
+    run_one_column(spark, deduped_lines(spark, data_dir), f"{out}/one_column")
+    run_all_columns(spark, deduped_lines(spark, data_dir), f"{out}/all_columns")
+    for job in SEPARATORS:
+        load_clusters(spark, f"{out}/{job}/export", job).withColumn("job", F.lit(job)).write.mode("append").parquet(f"{out}/clusters")
+    loaded = spark.read.parquet(f"{out}/clusters")
+    return loaded.select("job", "cluster_no", "centroid", "member", "n_copies")
+
+
 def kmeans_exact_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly k seeds at ranks ``j * s + s div 2``, then the usual rounds."""
     res = run_one_column(spark, deduped_lines(spark, data_dir), None, rule="exact")

@@ -100,24 +100,10 @@ def make_dir(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
-def join_files(spark: SparkSession, sources: list[str], target: str, before: str = "", after: str = "", drop_last: int = 0) -> None:
-    """Write ``before``, the bytes of all sources in order without the last ``drop_last``, and ``after`` to a new file."""
-    copy = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.copyLarge
-    fs, p = _fs(spark, target)
-    out = fs.create(p, False)
-    try:
-        out.write(bytearray(before.encode("utf-8")))
-        for i, source in enumerate(sources):
-            fs, p = _fs(spark, source)
-            size = fs.getFileStatus(p).getLen() - (drop_last if i == len(sources) - 1 else 0)
-            stream = fs.open(p)
-            try:
-                copy(stream, out, 0, size)
-            finally:
-                stream.close()
-        out.write(bytearray(after.encode("utf-8")))
-    finally:
-        out.close()
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path with its store's scheme, as tasks need it that open files themselves."""
+    fs, p = _fs(spark, path)
+    return str(fs.makeQualified(p).toString())
 
 
 def remove_own(spark: SparkSession, path: str) -> None:

@@ -8,14 +8,10 @@ import pytest
 
 from rankmeans.functions.formatting import number_text
 from rankmeans.operators.lloyd import fit_points
+from rankmeans.plans.line_jobs import cluster_all_columns_job, cluster_one_column_job, load_saved_clusters_job
 from rankmeans.sources import text
-from rankmeans.sources.text import (
-    export_scalar,
-    export_vector,
-    read_text_lines,
-    summarise_scalar_export,
-    summarise_vector_export,
-)
+from rankmeans.sources.saved_clusters import load_clusters, summarise_export
+from rankmeans.sources.text import export_scalar, export_vector, join_line, read_text_lines
 
 
 @pytest.mark.parametrize(
@@ -48,7 +44,7 @@ def test_scalar_export_layout(spark, scratch):
     assert lines == ["11.0,10.0,11.0,12.0", "2.0,1.0,2.0,3.0", "21.0,20.0,21.0,22.0"]
     with pytest.raises(Exception):
         export_scalar(res.label(df, ["x"]), [(c.cluster_id, c.centroid[0]) for c in res.clusters], path)
-    summary = sorted(tuple(r) for r in summarise_scalar_export(read_text_lines(spark, path)).collect())
+    summary = sorted(tuple(r) for r in summarise_export(spark, path, "one_column").collect())
     assert summary == [
         ("one_column", 3, 1.0, 3.0, 2.0),
         ("one_column", 3, 10.0, 12.0, 11.0),
@@ -67,7 +63,7 @@ def test_vector_export_layout(spark, scratch):
         '"(20.0,20.0)","(20.0,20.0)"',
         '"(5.5,5.5)","(0.0,10.0)","(1.0,11.0)","(2.0,9.0)","(9.0,2.0)","(10.0,0.0)","(11.0,1.0)"',
     ]
-    summary = sorted(tuple(r) for r in summarise_vector_export(read_text_lines(spark, path)).collect())
+    summary = sorted(tuple(r) for r in summarise_export(spark, path, "all_columns").collect())
     assert summary == [("all_columns", 1, 20.0, 20.0, 20.0), ("all_columns", 6, 0.0, 11.0, 5.5)]
 
 
@@ -90,6 +86,59 @@ def test_many_small_pieces_give_the_same_line_as_one(spark, scratch, monkeypatch
     assert written[0] == written[1] == [",".join(map(str, [19.5, *values])), ",".join(["99.0"] * 26)]
 
 
+def test_joining_again_leaves_one_whole_line(scratch):
+    pieces, target = os.path.join(scratch, "pieces"), os.path.join(scratch, "cluster-00000.txt")
+    os.makedirs(pieces)
+    for no, data in ((2, b"3.0,"), (10, b"4.0,"), (1, b"1.0,2.0,"), (3, b"")):
+        with open(os.path.join(pieces, f"part-{no:05d}-x.txt"), "wb") as f:
+            f.write(data)
+    for _ in range(2):
+        join_line(f"file:{pieces}", f"file:{target}", "2.5")
+    join_line(f"file:{scratch}/absent", f"file:{scratch}/none.txt", "0.0")
+    assert open(target, "rb").read() == b"2.5,1.0,2.0,3.0,4.0\n"
+    assert sorted(os.listdir(scratch)) == ["cluster-00000.txt", "pieces"]
+
+
+@pytest.fixture()
+def short_ranges(spark):
+    """Text is read in byte ranges far shorter than a line."""
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "37")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n", "\n\n"])
+@pytest.mark.parametrize("layout", ["one_column", "all_columns"])
+def test_clusters_are_loaded_from_ranges_of_long_lines(spark, scratch, short_ranges, layout, end):
+    text = (lambda v: repr(v[0])) if layout == "one_column" else (lambda v: f'"({v[0]!r},{v[1]!r})"')
+    width = 1 if layout == "one_column" else 2
+    point = lambda x: (float(x), x / 8)[:width]
+    clusters = {point(50): [point(50)], point(-2.5): [point(i % 7) for i in range(90)], point(9): [point(9.25), point(1e7)], point(3): [point(3)] * 40}
+    lines = [",".join(map(text, [c, *members])) for c, members in clusters.items()]
+    for name, part in (("a.txt", lines[:3]), ("b.txt", lines[3:])):
+        with open(os.path.join(scratch, name), "w", newline="") as f:
+            f.write(end.join(part) + (end if name == "a.txt" else ""))
+    got = load_clusters(spark, scratch, layout)
+    want = {(no, c, m, clusters[c].count(m)) for no, c in enumerate(sorted(clusters)) for m in set(clusters[c])}
+    rows = got.collect()
+    assert {(r.cluster_no, tuple(r.centroid), tuple(r.member), r.n_copies) for r in rows} == want
+    assert len(rows) == len(want)
+
+
+def test_loaded_clusters_hold_every_point_of_the_fits(spark, small_dir):
+    loaded = load_saved_clusters_job(spark, small_dir)
+    rows = loaded.collect()
+    for job, fitted in (("one_column", cluster_one_column_job), ("all_columns", cluster_all_columns_job)):
+        clusters = sorted((c.centroid if job == "all_columns" else [c.centroid], c.n_members) for c in fitted(spark, small_dir).collect())
+        for no, (centroid, n) in enumerate(clusters):
+            own = [r for r in rows if r.job == job and r.cluster_no == no]
+            assert sum(r.n_copies for r in own) == n
+            mean = sum(r.member[0] * r.n_copies for r in own) / n
+            assert mean == pytest.approx(centroid[0], rel=1e-6) and own[0].centroid[0] == pytest.approx(centroid[0], rel=1e-6)
+
+
 def test_text_reader_keeps_empty_lines_and_drops_carriage_returns(spark, scratch):
     path = os.path.join(scratch, "text")
     os.makedirs(path)
