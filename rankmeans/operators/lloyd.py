@@ -34,7 +34,7 @@ from rankmeans.functions.exact_sums import Grid, grid_for
 from rankmeans.functions.nearest import nearest
 from rankmeans.operators import seeding
 from rankmeans.operators.blocks import Points, Won, in_blocks, won_aggregates, won_of
-from rankmeans.operators.ranks import DEFAULT_BUCKETS, long_values, rank_intervals
+from rankmeans.operators.selection import values_at_ranks
 from rankmeans.session import keep
 
 DEFAULT_TOL = 1e-9
@@ -44,10 +44,6 @@ DEFAULT_TOL = 1e-9
 ROWS_PER_TASK = 25_000
 MOST_ROWS_PER_TASK = 2_000_000
 
-# Rank queries sort one value-range bucket per task; these bound its size.
-ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 4096
-
 # Shared-point fits assigned in one pass hold at most this many centroids in
 # total, so the per-row expression stays small; more fits take more passes.
 CENTROIDS_PER_PASS = 512
@@ -195,34 +191,11 @@ def prepare_points(
         raw.unpersist()
 
 
-def bucket_count(rows: int | None, dims: int) -> int:
-    """Value-range buckets for a rank query: about a million distinct values per bucket."""
-    if rows is None:
-        return DEFAULT_BUCKETS
-    return int(min(MAX_BUCKETS, max(DEFAULT_BUCKETS, rows * dims // ROWS_PER_BUCKET)))
-
-
-def rank_seeds(
-    points: Points, dims: int, n: int, k: int, rule: str, rows: int | None = None
-) -> tuple[list[int], list[tuple[int, list[float]]]]:
+def rank_seeds(points: Points, dims: int, n: int, k: int, rule: str) -> tuple[list[int], list[tuple[int, list[float]]]]:
     """Seeds by the rank rule, each dimension sorted on its own, duplicates kept."""
-    table, spark = points.frame, points.frame.sparkSession
     ranks = seeding.seed_ranks(n, k, rule)
-    fcols = [f"f{i}" for i in range(dims)]
-    if dims == 1:
-        counts = table.select(F.lit(0).alias("dim"), F.col("f0").alias("value"), F.col("w").alias("cnt"))
-    else:
-        counts = keep(long_values(table, [], fcols, "w"))
-    wanted = spark.createDataFrame(
-        [(d, j, r) for d in range(dims) for j, r in enumerate(ranks)], "dim int, seed_no int, rank bigint"
-    )
-    got = rank_intervals(counts, ["dim"], wanted, buckets=bucket_count(rows, dims)).collect()
-    if dims > 1:
-        counts.unpersist()
-    coords: dict[int, list[float]] = {j: [math.nan] * dims for j in range(len(ranks))}
-    for r in got:
-        coords[r["seed_no"]][r["dim"]] = float(r["value"])
-    return ranks, [(j, coords[j]) for j in range(len(ranks))]
+    values = values_at_ranks(points.frame, [f"f{i}" for i in range(dims)], ranks, "w")
+    return ranks, [(j, list(c)) for j, c in enumerate(zip(*values, strict=True))]
 
 
 def round_query(
@@ -300,14 +273,14 @@ def fit_points(
     come from ``init`` (cluster ids as given) or from the rank ``rule``.
     """
     dims = len(cols)
-    points, n, rows = prepare_points(data, cols, weight, collapse)
+    points, n, _ = prepare_points(data, cols, weight, collapse)
     try:
         if init is not None:
             if n < 1:
                 raise ValueError("cannot cluster an empty input")
             seeds, ranks = _check_init(init, dims), None
         else:
-            ranks, seeds = rank_seeds(points, dims, n, int(k), rule, rows)
+            ranks, seeds = rank_seeds(points, dims, n, int(k), rule)
         clusters, rounds, converged, history = iterate(points, dims, seeds, max_iter, tol)
     finally:
         points.unpersist()
@@ -329,22 +302,11 @@ def fit_vectors(data: DataFrame, cols: Sequence[str | Column], k: int = 3, **kw)
 def rank_seeds_many(
     points: Points, dims: int, n: int, specs: dict[int, tuple[int, str]]
 ) -> dict[int, list[tuple[int, list[float]]]]:
-    """Rank seeds for several ``fit_id -> (k, rule)`` on one point table, in one query."""
-    table, spark = points.frame, points.frame.sparkSession
-    fcols = [f"f{i}" for i in range(dims)]
-    if dims == 1:
-        counts = table.select(F.lit(0).alias("dim"), F.col("f0").alias("value"), F.col("w").alias("cnt"))
-    else:
-        counts = long_values(table, [], fcols, "w")
+    """Rank seeds for several ``fit_id -> (k, rule)`` on one point table, all ranks looked up together."""
     ranks = {fid: seeding.seed_ranks(n, k, rule) for fid, (k, rule) in specs.items()}
-    wanted = spark.createDataFrame(
-        [(d, fid, j, r) for fid, rs in ranks.items() for d in range(dims) for j, r in enumerate(rs)],
-        "dim int, fit_id int, seed_no int, rank bigint",
-    )
-    out = {fid: {j: [math.nan] * dims for j in range(len(rs))} for fid, rs in ranks.items()}
-    for r in rank_intervals(counts, ["dim"], wanted).collect():
-        out[r["fit_id"]][r["seed_no"]][r["dim"]] = float(r["value"])
-    return {fid: sorted(seeds.items()) for fid, seeds in out.items()}
+    wanted = sorted({r for of_fit in ranks.values() for r in of_fit})
+    at = dict(zip(wanted, zip(*values_at_ranks(points.frame, [f"f{i}" for i in range(dims)], wanted, "w"), strict=True), strict=True))
+    return {fid: [(j, list(at[r])) for j, r in enumerate(of_fit)] for fid, of_fit in ranks.items()}
 
 
 def iterate_many(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rankmeans.functions.nearest import distance
 from rankmeans.operators import compare, lloyd, seeding
-from rankmeans.operators.ranks import long_values, rank_intervals, value_counts
+from rankmeans.operators.selection import values_at_ranks
 from rankmeans.plans.common import DEFAULT_K, NINE, field_points, nine_field_points
 from rankmeans.plans.line_reports import JUDGED_LINES_SQL
 from rankmeans.session import keep
@@ -34,43 +34,35 @@ def section_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_statistics(spark: SparkSession, data_dir: str, deciles: int = 10) -> DataFrame:
     """Exact values at ranks ``floor(j * n / 10)`` of every field, each sorted on its own."""
-    counts = keep(long_values(nine_field_points(spark, data_dir), [], NINE))
-    n = int(counts.where(F.col("dim") == 0).agg(F.sum("cnt")).first()[0] or 0)
-    wanted = spark.createDataFrame(
-        [(d, j, (j * n) // deciles) for d in range(9) for j in range(deciles)], "dim int, j int, rank bigint"
-    )
-    got = rank_intervals(counts, ["dim"], wanted)
-    rows = got.select(F.col("dim").cast("int"), F.col("j").cast("int"), "rank", F.col("value").cast("double")).collect()
-    counts.unpersist()
+    points = keep(nine_field_points(spark, data_dir).select(*NINE))
+    try:
+        n = _count(points)
+        ranks = [(j * n) // deciles for j in range(deciles)] if n else []
+        values = values_at_ranks(points, NINE, ranks)
+    finally:
+        points.unpersist()
+    rows = [(d, j, r, v) for d, of_dim in enumerate(values) for j, (r, v) in enumerate(zip(ranks, of_dim, strict=True))]
     return spark.createDataFrame(rows, "dim int, j int, rank bigint, value double")
 
 
+def _seeds(points: DataFrame, cols: list[str], k: int, rule: str) -> list[tuple[int, int, list[float]]]:
+    """Number, rank and coordinates of every seed, each column sorted on its own."""
+    points = keep(points.select(*cols))
+    try:
+        ranks = seeding.seed_ranks(_count(points), k, rule)
+        return [(j, r, list(c)) for j, (r, *c) in enumerate(zip(ranks, *values_at_ranks(points, cols, ranks), strict=True))]
+    finally:
+        points.unpersist()
+
+
 def scalar_seed_table(spark: SparkSession, points: DataFrame, k: int = DEFAULT_K, rule: str = "one_column") -> DataFrame:
     """``seed_no, rank, value`` of the one-column seeds of ``points.x``."""
-    counts = keep(value_counts(points, [], "x").withColumnRenamed("x", "value"))
-    n = int(counts.agg(F.sum("cnt")).first()[0] or 0)
-    ranks = seeding.seed_ranks(n, k, rule)
-    wanted = spark.createDataFrame(list(enumerate(ranks)), "seed_no int, rank bigint")
-    rows = rank_intervals(counts, [], wanted).select("seed_no", "rank", F.col("value").cast("double")).collect()
-    counts.unpersist()
-    return spark.createDataFrame(rows, "seed_no int, rank bigint, value double")
+    return spark.createDataFrame([(j, r, c[0]) for j, r, c in _seeds(points, ["x"], k, rule)], "seed_no int, rank bigint, value double")
 
 
 def vector_seed_table(spark: SparkSession, points: DataFrame, cols: list[str], k: int = DEFAULT_K, rule: str = "all_columns") -> DataFrame:
     """``seed_no, rank, centroid`` of the all-columns seeds, each column sorted on its own."""
-    counts = keep(long_values(points, [], cols))
-    n = int(counts.where(F.col("dim") == 0).agg(F.sum("cnt")).first()[0] or 0)
-    ranks = seeding.seed_ranks(n, k, rule)
-    wanted = spark.createDataFrame(
-        [(d, j, r) for d in range(len(cols)) for j, r in enumerate(ranks)], "dim int, seed_no int, rank bigint"
-    )
-    got = rank_intervals(counts, ["dim"], wanted)
-    rows = got.groupBy("seed_no").agg(
-        F.min("rank").alias("rank"),
-        F.transform(F.sort_array(F.collect_list(F.struct("dim", "value"))), lambda e: e["value"]).alias("centroid"),
-    ).collect()
-    counts.unpersist()
-    return spark.createDataFrame(rows, "seed_no int, rank bigint, centroid array<double>")
+    return spark.createDataFrame(_seeds(points, cols, k, rule), "seed_no int, rank bigint, centroid array<double>")
 
 
 def seed_scalar(spark: SparkSession, data_dir: str) -> DataFrame:
