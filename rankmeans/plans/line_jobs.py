@@ -9,8 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rankmeans.operators.batch_sketches import BatchSketches
 from rankmeans.operators.lloyd import FitResult, fit_points, iterate_many, label, prepare_points, squared_error_many
-from rankmeans.plans.common import DEFAULT_COLUMN, DEFAULT_K, NINE, deduped_lines, run_dir
+from rankmeans.operators.seeding import seed_ranks
+from rankmeans.plans.common import DEFAULT_COLUMN, DEFAULT_K, NINE, deduped_lines, run_dir, table_path
 from rankmeans.session import keep
 from rankmeans.sources import lines as L
 from rankmeans.sources.saved_clusters import SEPARATORS, load_clusters
@@ -244,6 +246,27 @@ def kmeans_random_restarts(spark: SparkSession, data_dir: str, k: int = DEFAULT_
 
 
 
+def growing_seeds_job(
+    spark: SparkSession, data_dir: str, arrivals: tuple[datetime.datetime, ...] = (SECOND_HALF,), k: int = DEFAULT_K
+) -> DataFrame:
+    """Starting centroids of the vector job, kept current while lines arrive in several deliveries.
+
+    ``arrivals`` parts the deliveries.  Each brings the summaries of its own batches
+    up to date; the seeds come from the stored summaries alone.  Ranks are exact,
+    and coordinates miss them by less than a thousandth of the points.
+    """
+    lines = L.read_lines(spark, table_path(data_dir, "hr_lines"))
+    sketches = BatchSketches(spark, f"{run_dir(spark, 'growing_seeds_job')}/sketches", NINE)
+    for no, (since, until) in enumerate(zip((None, *arrivals), (*arrivals, None), strict=True)):
+        known = lines if until is None else lines.where(F.col("arrived_at") < F.lit(until))
+        touched = (known if since is None else known.where(F.col("arrived_at") >= F.lit(since))).select("batch_id").distinct()
+        own = known if since is None else known.join(touched, "batch_id", "left_semi")
+        sketches.refresh(no, L.row_points(L.dedupe_lines(own)), touched)
+    ranks = seed_ranks(sketches.count(), k, "all_columns")
+    seeds = [(j, r, list(c)) for j, (r, *c) in enumerate(zip(ranks, *sketches.values_at_ranks(ranks), strict=True))]
+    return spark.createDataFrame(seeds, "seed_no int, rank bigint, centroid array<double>")
+
+
 def score_new_lines_job(spark: SparkSession, data_dir: str, since: datetime.datetime = SECOND_HALF) -> DataFrame:
     """Fit whole rows on the lines that first arrived before ``since``; label all later ones without refitting.
 
