@@ -20,6 +20,21 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def saved_by(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Write ``df`` in buckets of ``key``, one for each shuffle partition, and read it back.
+
+    Later joins and groupings by ``key`` then read the buckets where they are and
+    shuffle only the other side, which spares large columns a shuffle each time.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    table = path.rpartition("/")[2].replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = df.write.format("parquet").option("path", path).option("compression", "zstd")
+    writer.bucketBy(buckets, key).sortBy(key).saveAsTable(table)
+    return spark.table(table)
+
+
 def bound(df: DataFrame, **cols: Column) -> DataFrame:
     """Add columns that later expressions read as plain values.
 

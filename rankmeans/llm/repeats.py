@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankmeans.llm.common import read_table, saved
+from rankmeans.llm.common import read_table, saved, saved_by
 from rankmeans.llm.words import FACTOR, INVERSE, mix, portions, powers
 
 #: Bytes that must be equal, and bytes of a cover string.
@@ -101,7 +101,7 @@ def _named(texts: DataFrame, buckets: int) -> DataFrame:
 
 
 def _shared(bucket: pd.DataFrame) -> pd.DataFrame:
-    """The names that more than one text has, packed for each text."""
+    """The names that more than one text has, with each text that has them."""
     join = lambda c, t: np.frombuffer(b"".join(bucket[c]), dtype=t)
     names, rows = join("names", np.uint64), np.repeat(join("rows", np.int64), join("counts", np.int32))
     order = np.argsort(names)
@@ -111,9 +111,7 @@ def _shared(bucket: pd.DataFrame) -> pd.DataFrame:
     twice[order[1:][same]] = twice[order[:-1][same]] = True
     names, rows = names[twice], rows[twice]
     order = np.argsort(rows, kind="stable")
-    held, first = np.unique(rows[order], return_index=True)
-    parts = np.split(names[order], first[1:]) if len(held) else []
-    return pd.DataFrame({"row": held, "names": [p.tobytes() for p in parts]})
+    return pd.DataFrame({"row": rows[order], "name": names[order].astype(np.int64)})
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,11 +121,12 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """
     for batch in batches:
         rows, ids = batch["row"].to_numpy(), batch["doc_id"].to_numpy()
+        names, ends = batch["names"].flatten().to_numpy().astype(np.uint64), np.cumsum(batch["names"].value_lengths().to_numpy())
         out: list[tuple] = []
-        for row, doc_id, text, shared in zip(rows, ids, _raw(batch["raw"]), batch["names"].to_pylist(), strict=True):
+        for row, doc_id, text, shared in zip(rows, ids, _raw(batch["raw"]), np.split(names, ends[:-1]), strict=True):
             c = cover(text)
             wide = bytes(BEFORE) + text + bytes(AFTER)
-            for i in np.flatnonzero(np.isin(c.names, np.frombuffer(b"".join(shared), dtype=np.uint64))):
+            for i in np.flatnonzero(np.isin(c.names, shared)):
                 p = int(c.at[i])
                 out.append((int(c.names[i].astype(np.int64)), doc_id, row, p, p - int(c.first[i]), p - int(c.last[i]), wide[p : p + BEFORE + AFTER]))
         if out:
@@ -207,10 +206,10 @@ def cut_texts(docs: DataFrame) -> DataFrame:
     """
     raw = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID)).alias("doc_id"), _row().alias("row"), raw.alias("raw"))
-    texts = saved(texts.groupBy("row").agg(F.min("doc_id").alias("doc_id"), F.first("raw").alias("raw")), "different-texts")
+    texts = saved_by(texts.groupBy("row").agg(F.min("doc_id").alias("doc_id"), F.first("raw").alias("raw")), "row", "different_texts")
     size = texts.agg(F.sum(F.length("raw"))).first()[0] or 0
-    shared = _named(texts, 1 + size // BUCKET_BYTES).groupBy("bucket").applyInPandas(lambda b: _shared(b), "row long, names binary")
-    shared = shared.groupBy("row").agg(F.collect_list("names").alias("names"))
+    shared = _named(texts, 1 + size // BUCKET_BYTES).groupBy("bucket").applyInPandas(lambda b: _shared(b), "row long, name long")
+    shared = shared.groupBy("row").agg(F.collect_list("name").alias("names"))
     around = texts.join(shared, "row").select("row", "doc_id", "raw", "names").mapInArrow(
         _surroundings, "name long, doc_id long, row long, at int, most int, least int, around binary"
     )
