@@ -8,6 +8,8 @@ patterns below and reported as a reason.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -58,9 +60,9 @@ def is_blank(value: Column) -> Column:
     return value.rlike(BLANK_PATTERN)
 
 
-def is_number(field: Column) -> Column:
-    """True when the field is a number that a 32-bit float can hold; null fields are not numbers."""
-    fits = F.abs(field.try_cast("double")) < FLOAT_LIMIT
+def is_number(field: Column, limit: float = FLOAT_LIMIT) -> Column:
+    """True when the field is a number below ``limit``, by default one that a 32-bit float can hold; null fields are not numbers."""
+    fits = F.abs(field.try_cast("double")) < limit
     return F.coalesce(field.rlike(NUMBER_PATTERN) & fits, F.lit(False))
 
 
@@ -83,10 +85,6 @@ def field_at(fields: Column, index: int) -> Column:
     return F.get(fields, index)
 
 
-def all_numbers(fields: Column) -> Column:
-    return F.forall(fields, lambda f: is_number(f))
-
-
 def all_numbers_fixed(fields: Column, width: int) -> Column:
     """All of the first ``width`` fields are numbers; unrolled for code generation."""
     cond = F.lit(True)
@@ -114,5 +112,5 @@ def column_reason(value: Column, fields: Column, index: int) -> Column:
 
 
 def vector_of(fields: Column) -> Column:
-    """Every field as a double when all are numbers, else null."""
-    return F.when(all_numbers(fields), F.transform(fields, lambda f: strip_padding(f).try_cast("double")))
+    """Every field as a double when all are numbers that a double can hold, else null."""
+    return F.when(F.forall(fields, lambda f: is_number(f, math.inf)), F.transform(fields, lambda f: strip_padding(f).try_cast("double")))

@@ -123,3 +123,10 @@ def test_dedupe_keeps_latest_delivery(spark):
     assert got[0]["value"] == "new" and got[0]["copies"] == 3
     assert str(got[0]["first_arrived_at"]).startswith("2026-01-01")
     assert got[1]["value"] == "c" and got[1]["unit_id"] is None
+
+
+def test_vectors_hold_every_double(spark):
+    """A number beyond 32 bits is a double like any other; one beyond 64 bits is not."""
+    df = spark.createDataFrame([("1,1e39",), ("1,1e400",), ("1,x",)], "value string")
+    vectors = df.select(P.vector_of(P.split_fields(F.col("value"))).alias("v")).collect()
+    assert [r.v for r in vectors] == [[1.0, 1e39], None, None]
