@@ -1,19 +1,18 @@
 """Streaming upsert of record versions into the current-records table.
 
-A stateful streaming aggregate keeps, per ``record_id``, the row of the
-highest version seen; update mode emits a record whenever a newer version
-arrives, and each micro-batch lands in a :class:`KeyedLog`.  Lower versions
-never win, exact repeats change nothing, and the result is the same for any
-arrival order, micro-batch split, stop or restart.
+Each micro-batch is merged into a :class:`CurrentTable` under its own tag.
+Lower versions never win, exact repeats change nothing, and a micro-batch that
+is replayed after a stop is skipped, so the result is the same for any arrival
+order, micro-batch split, stop or restart.  The table itself is all the state
+there is: the stream keeps none.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rankmeans.sources import records as R
-from rankmeans.streaming.keyed_log import KeyedLog
+from rankmeans.sources.current_table import CurrentTable
 
 
 def read_record_stream(spark: SparkSession, folder: str, name_glob: str = "*", max_files: int | None = None) -> DataFrame:
@@ -24,15 +23,10 @@ def read_record_stream(spark: SparkSession, folder: str, name_glob: str = "*", m
 
 
 def upsert_stream(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
-    log = KeyedLog(stream.sparkSession, f"{out_dir}/current", ["record_id"])
-    newest = R.latest_versions(stream)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        log.write(batch_id, batch)
-
+    """Merge all that has arrived into the table below ``out_dir``, then stop."""
+    table = CurrentTable(stream.sparkSession, f"{out_dir}/current")
     q = (
-        newest.writeStream.outputMode("update")
-        .foreachBatch(handle)
+        stream.writeStream.foreachBatch(lambda batch, batch_id: table.merge(batch, tag=f"batch-{batch_id}") and None)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -41,5 +35,4 @@ def upsert_stream(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
 
 
 def current_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    rows = KeyedLog(spark, f"{out_dir}/current", ["record_id"]).read()
-    return rows.select(*R.RECORD_COLUMNS)
+    return CurrentTable(spark, f"{out_dir}/current").read()

@@ -32,3 +32,15 @@ def test_lower_versions_never_replace(spark, small_dir, scratch):
     # Re-applying every older version afterwards must change nothing.
     table.merge(rows.where(F.col("version") == 1), tag="old")
     assert table.read().exceptAll(newest.select(*table.read().columns)).count() == 0
+
+
+def test_merges_rewrite_touched_buckets_only(spark, small_dir, scratch):
+    rows = R.read_records(spark, table_path(small_dir, "hr_records"))
+    table = CurrentTable(spark, os.path.join(scratch, "current"))
+    table.merge(rows)
+    before = set(table.read().inputFiles())
+    one = R.latest_versions(rows).limit(1).withColumn("version", F.col("version") + 1)
+    table.merge(one.select(*R.RECORD_COLUMNS))
+    after = set(table.read().inputFiles())
+    assert 0 < len(before - after) <= len(before) / 8
+    assert table.read().count() == R.latest_versions(rows).count()

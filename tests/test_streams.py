@@ -72,6 +72,20 @@ def test_quarantine_stream_equals_batch(spark, small_dir, scratch):
     assert good.select("batch_id", "line_no").distinct().count() == good.count()
 
 
+def test_corrected_lines_change_tables(spark, scratch):
+    """Made-up lines: sent again, a bad one turns good and a good one turns bad."""
+    good, bad = "1,2,3,4,5,6,7,8,9", "1,2,3,4,five,6,7,8,9"
+    staged, out, ck = os.path.join(scratch, "in"), os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    for n, values in enumerate([(good, bad, bad), (bad, good, bad)]):
+        rows = [(1, line, 7, value, n * 60) for line, value in enumerate(values)]
+        df = spark.createDataFrame(rows, "batch_id long, line_no long, unit_id long, value string, s int")
+        df = df.withColumn("arrived_at", F.timestamp_seconds("s")).drop("s")
+        df.coalesce(1).write.mode("append").parquet(staged)
+        SL.quarantine_stream(SL.read_line_stream(spark, staged), out, ck)
+    assert sorted(r.line_no for r in SL.quarantined(spark, out).collect()) == [0, 2]
+    assert [(r.line_no, r.pay_band) for r in SL.loaded_records(spark, out).collect()] == [(1, 9.0)]
+
+
 def test_restart_gives_the_uninterrupted_result(spark, small_dir, scratch):
     lines = deduped_lines(spark, small_dir)
     whole = run_one_column(spark, lines, None)
