@@ -1,10 +1,11 @@
-"""Remove passages that an earlier document already holds, by sorting suffixes in buckets.
-
-A full suffix array of a corpus fits no machine.  Only suffixes at cover positions
-are sorted here.  The cover is chosen by content: a position belongs to it when
-its 24-byte string has the smallest hash of all in some 50-byte string.  Equal
-strings so hold a cover position at the same place, which is what a difference
-cover is for: two strings can be compared from there.
+"""Remove passages that an earlier document already holds, by comparing strings at cover positions.
+
+A full suffix array of a corpus fits no machine.  Only strings at cover positions
+are named and sorted here, by hashes and not as whole suffixes.  The cover is
+chosen by content: a position belongs to it when its 24-byte string has the
+smallest hash of all in some 50-byte string.  Equal strings so hold a cover
+position at the same place, which is what a difference cover is for: two strings
+can be compared from there.
 
 First the cover's strings are named by hashes and those of more than one text
 are found, one bucket of names at a time.  Then the shared ones, with the bytes
