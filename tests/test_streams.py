@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 import pytest
 from pyspark.sql import Window
@@ -13,6 +14,7 @@ from rankmeans.plans.restart_job import RoundBudgetSpent, run_resumable
 from rankmeans.plans.line_jobs import run_one_column
 from rankmeans.sources import lines as L
 from rankmeans.sources import records as R
+from rankmeans.streaming import jobs
 from rankmeans.streaming import lines as SL
 from rankmeans.streaming import records as SR
 
@@ -120,3 +122,24 @@ def test_quiet_batch_fits_equal_per_batch_fits(spark, small_dir, scratch):
     assert got.keys() == want.keys()
     for key, (c, m) in want.items():
         assert got[key][1] == m and abs(got[key][0] - c) <= 1e-9 * max(1.0, abs(c))
+
+
+@pytest.fixture(scope="module")
+def folder_tables(spark, small_dir):
+    """The small tables again, each kept as a folder of several files."""
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("hr_lines", "hr_records", "seed_sets"):
+        spark.read.parquet(table_path(small_dir, name)).repartition(3).write.parquet(table_path(folder, name))
+    return folder
+
+
+@pytest.mark.parametrize("job", [
+    jobs.stream_assign_lines,
+])
+def test_tables_kept_as_folders_are_streamed_whole(spark, small_dir, folder_tables, job):
+    def rows(data_dir):
+        found = job(spark, data_dir)
+        doubles = [F.round(c, 6).alias(c) if t == "double" else F.col(c) for c, t in found.dtypes]
+        return sorted(map(str, found.select(*doubles).collect()))
+
+    assert rows(folder_tables) == rows(small_dir) != []
