@@ -139,6 +139,7 @@ def folder_tables(spark, small_dir):
     jobs.stream_late_lines_alert,
     jobs.stream_minibatch_kmeans,
     jobs.stream_quarantine_lines,
+    jobs.stream_upsert_records,
 ])
 def test_tables_kept_as_folders_are_streamed_whole(spark, small_dir, folder_tables, job):
     def rows(data_dir):
