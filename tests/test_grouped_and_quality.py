@@ -7,7 +7,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from rankmeans.operators import lloyd
+from rankmeans.operators import grouped, lloyd
 from rankmeans.operators.grouped import group_sizes, grouped_fit, grouped_points, grouped_rank_seeds
 from rankmeans.operators.quality import mean_silhouette_1d
 
@@ -46,6 +46,28 @@ def test_grouped_vector_equals_single_fits(spark):
     _check_groups(spark, df, rows, ["a", "b"], "all_columns")
 
 
+def test_large_groups_beside_small_ones_equal_single_fits(spark, monkeypatch):
+    monkeypatch.setattr(grouped, "TASK_POINTS", 25)
+    rows, df = _data(spark)
+    _check_groups(spark, df, rows, ["a", "b"], "all_columns")
+
+
+def test_small_groups_need_no_job_for_each_round(spark):
+    _, df = _data(spark)
+    gp = grouped_points(df, ["g"], ["a"]).localCheckpoint()
+    seeds = grouped_rank_seeds(gp, ["g"], 1, group_sizes(gp, ["g"]).withColumn("k", F.lit(3)), "one_column").localCheckpoint()
+
+    def jobs(rounds):
+        spark.sparkContext.setJobGroup(f"rounds-{rounds}", "")
+        fit = grouped_fit(gp, ["g"], 1, seeds, rounds)
+        most = fit.agg(F.max("rounds")).first()[0]
+        return most, len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"rounds-{rounds}"))
+
+    (one, few), (several, many) = jobs(1), jobs(None)
+    assert one == 1 and several > 2
+    assert few == many
+
+
 def test_many_fits_equal_separate_fits(spark):
     rows, df = _data(spark)
     table, n, _ = lloyd.prepare_points(df, ["a"])
