@@ -135,6 +135,7 @@ def folder_tables(spark, small_dir):
 
 @pytest.mark.parametrize("job", [
     jobs.stream_assign_lines,
+    jobs.stream_batch_fits,
     jobs.stream_daily_cluster_counts,
     jobs.stream_late_lines_alert,
     jobs.stream_minibatch_kmeans,
