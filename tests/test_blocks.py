@@ -50,6 +50,28 @@ def test_later_rounds_read_fewer_rows_and_lose_nothing(spark, monkeypatch):
     assert fit.rounds == whole.rounds
 
 
+def test_fits_that_share_points_skip_settled_blocks(spark):
+    points, _, _ = lloyd.prepare_points(_parts(spark, 3), ["a", "b"])
+    try:
+        starts = {5: [(0, [-9.0, 0.1]), (1, [30.0, 0.2])], 8: [(0, [1.0, 0.0]), (1, [50.0, 0.4]), (4, [200.0, 0.9]), (7, [1e9, 0.0])]}
+        together = lloyd.iterate_many(points, 2, starts)
+        assert points.read and max(points.read) < 30_000
+        for fit, start in starts.items():
+            clusters, rounds, converged, _ = lloyd.iterate(points, 2, start)
+            assert together[fit] == (clusters, rounds, converged)
+    finally:
+        points.unpersist()
+
+
+def test_wide_points_fit_like_narrow_ones(spark):
+    """Columns without spread do not change a fit, though many of them are summed up in another way."""
+    df = _parts(spark, 4)
+    narrow = lloyd.fit_vectors(df, ["a", "b"], 4)
+    wide = lloyd.fit_vectors(df, ["a", "b", *[F.lit(0.0)] * blocks.WIDE], 4)
+    assert wide.rows_read == narrow.rows_read and wide.rounds == narrow.rounds
+    assert [(c.cluster_id, c.centroid[:2], c.n_members) for c in wide.clusters] == narrow.vector_rows()
+
+
 def test_filter_reaches_the_cached_blocks(spark):
     points, _, _ = lloyd.prepare_points(_parts(spark, 2), ["a", "b"])
     try:
