@@ -130,3 +130,13 @@ def test_vectors_hold_every_double(spark):
     df = spark.createDataFrame([("1,1e39",), ("1,1e400",), ("1,x",)], "value string")
     vectors = df.select(P.vector_of(P.split_fields(F.col("value"))).alias("v")).collect()
     assert [r.v for r in vectors] == [[1.0, 1e39], None, None]
+
+
+def test_whole_lines_follow_the_number_rule(spark):
+    """Made-up lines: one pattern for the line judges like the rule for each field."""
+    fields = ["0.38", " 2.5\t", "7.4E-01", "-3", "+.5", "5.", "1\r", "3e38", "3.5e38", "4" + "0" * 38, "1e400", "", ".", "1e", "e5", "NaN", "1.5f", "\u22120.5", "1 2", "1\n"]
+    lines = [f"{f},1,2" for f in fields] + [f"1,2,{f},," for f in fields]
+    judged = L.judge_lines(_lines(spark, lines), 3).select("fields", "reason", F.forall("fields", lambda f: P.is_number(f)).alias("numbers"))
+    for r in judged.collect():
+        if len(r.fields) == 3:
+            assert (r.reason is None) == r.numbers, r.fields
