@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rankmeans.functions.nearest import distance
 from rankmeans.operators import compare, lloyd, seeding
 from rankmeans.operators.selection import values_at_ranks
-from rankmeans.plans.common import DEFAULT_K, NINE, field_points, nine_field_points
+from rankmeans.plans.common import DEFAULT_K, NINE, field_points, nine_field_points, run_dir
 from rankmeans.plans.line_reports import JUDGED_LINES_SQL
 from rankmeans.session import keep
 
@@ -93,8 +93,12 @@ def _scalar_seeds(spark: SparkSession, data_dir: str) -> list[tuple[int, list[fl
     return [(r["seed_no"], [r["value"]]) for r in seed_scalar(spark, data_dir).collect()]
 
 
-def _vector_seeds(spark: SparkSession, data_dir: str) -> list[tuple[int, list[float]]]:
-    return [(r["seed_no"], list(r["centroid"])) for r in seed_vector(spark, data_dir).collect()]
+def _stored_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[tuple[int, list[float]]]]:
+    """Nine-number lines and their seeds; the lines are parsed once and stored, as every step reads them again."""
+    path = f"{run_dir(spark, 'nine_field_points')}/points"
+    nine_field_points(spark, data_dir).select("batch_id", "line_no", *NINE).write.parquet(path)
+    points = spark.read.parquet(path)
+    return points, [(j, c) for j, _, c in _seeds(points, NINE, DEFAULT_K, "all_columns")]
 
 
 def assign_scalar(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,14 +107,13 @@ def assign_scalar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_vector(spark: SparkSession, data_dir: str) -> DataFrame:
-    seeds = _vector_seeds(spark, data_dir)
-    return lloyd.label(nine_field_points(spark, data_dir), NINE, seeds).select("batch_id", "line_no", "cluster_id", "distance")
+    points, seeds = _stored_rows(spark, data_dir)
+    return lloyd.label(points, NINE, seeds).select("batch_id", "line_no", "cluster_id", "distance")
 
 
 def centroid_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance of every nine-number line to every seed: a narrow explode, no join."""
-    seeds = _vector_seeds(spark, data_dir)
-    pts = nine_field_points(spark, data_dir)
+    pts, seeds = _stored_rows(spark, data_dir)
     cols = [F.col(c) for c in NINE]
     cands = F.array(*[F.struct(F.lit(cid).alias("cluster_id"), distance(cols, c).alias("distance")) for cid, c in seeds])
     return pts.select("batch_id", "line_no", F.explode(cands).alias("_c")).select(
@@ -119,7 +122,7 @@ def centroid_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _one_round(points: DataFrame, cols: list[str], seeds) -> list[lloyd.Cluster]:
-    table, _, _ = lloyd.prepare_points(points, cols)
+    table, _, _ = lloyd.prepare_points(points, cols, collapse=len(cols) == 1, sort=False)
     try:
         return lloyd.lloyd_round(table, len(cols), seeds)
     finally:
@@ -134,7 +137,8 @@ def update_scalar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def update_vector(spark: SparkSession, data_dir: str) -> DataFrame:
-    got = _one_round(nine_field_points(spark, data_dir), NINE, _vector_seeds(spark, data_dir))
+    points, seeds = _stored_rows(spark, data_dir)
+    got = _one_round(points, NINE, seeds)
     return spark.createDataFrame(
         [(c.cluster_id, c.centroid, c.n_members) for c in got], "cluster_id int, centroid array<double>, n_members bigint"
     )
@@ -151,8 +155,7 @@ def reassign_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _relabelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    pts = nine_field_points(spark, data_dir)
-    seeds = _vector_seeds(spark, data_dir)
+    pts, seeds = _stored_rows(spark, data_dir)
     first = _one_round(pts, NINE, seeds)
     members = lloyd.label(pts, NINE, seeds).select("batch_id", "line_no", *NINE, F.col("cluster_id").alias("old_cluster_id"))
     return compare.reassign_members(members, NINE, [(c.cluster_id, c.centroid) for c in first])
@@ -169,7 +172,7 @@ def reassign_members_vector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _two_rounds(points: DataFrame, cols: list[str], seeds):
-    table, _, _ = lloyd.prepare_points(points, cols)
+    table, _, _ = lloyd.prepare_points(points, cols, collapse=len(cols) == 1, sort=False)
     try:
         first = lloyd.lloyd_round(table, len(cols), seeds)
         second = lloyd.lloyd_round(table, len(cols), [(c.cluster_id, c.centroid) for c in first])
@@ -190,7 +193,8 @@ def match_centroids_scalar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_centroids_vector(spark: SparkSession, data_dir: str) -> DataFrame:
-    first, second = _two_rounds(nine_field_points(spark, data_dir), NINE, _vector_seeds(spark, data_dir))
+    points, seeds = _stored_rows(spark, data_dir)
+    first, second = _two_rounds(points, NINE, seeds)
     return compare.match_centroids_vector(_centroid_frame(spark, second, False), _centroid_frame(spark, first, False))
 
 
