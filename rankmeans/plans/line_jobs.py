@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rankmeans.operators.batch_sketches import BatchSketches
 from rankmeans.operators.lloyd import FitResult, fit_points, iterate_many, label, prepare_points, squared_error_many
 from rankmeans.operators.seeding import seed_ranks
-from rankmeans.plans.common import DEFAULT_COLUMN, DEFAULT_K, NINE, deduped_lines, run_dir, table_path
+from rankmeans.plans.common import DEFAULT_COLUMN, DEFAULT_K, NINE, deduped_lines, run_dir, stored_rows, table_path
 from rankmeans.session import keep
 from rankmeans.sources import lines as L
 from rankmeans.sources.saved_clusters import SEPARATORS, load_clusters
@@ -59,18 +59,16 @@ def run_all_columns(
     spark: SparkSession, lines: DataFrame, out_dir: str | None, k: int = DEFAULT_K, max_iter: int | None = None
 ) -> FitResult:
     """The vector job: cluster whole nine-number lines; optionally write rejects and the export."""
-    judged = keep(L.judge_lines(lines))
+    if out_dir is None:
+        return fit_points(L.row_points(lines), NINE, k, "all_columns", max_iter=max_iter)
+    lines = keep(lines.select("batch_id", "line_no", "value"))
     try:
-        pts = L.row_points(lines, judged=judged)
+        pts = L.row_points(lines)
         res = fit_points(pts, NINE, k, "all_columns", max_iter=max_iter)
-        if out_dir is not None:
-            judged.where(F.col("reason").isNotNull()).select("batch_id", "line_no", "value", "reason").write.mode(
-                "errorifexists"
-            ).parquet(f"{out_dir}/rejects")
-            labelled = res.label(pts, NINE)
-            export_vector(labelled, NINE, res.centroids(), f"{out_dir}/export")
+        L.quarantine(lines).write.mode("errorifexists").parquet(f"{out_dir}/rejects")
+        export_vector(res.label(pts, NINE), NINE, res.centroids(), f"{out_dir}/export")
     finally:
-        judged.unpersist()
+        lines.unpersist()
     return res
 
 
@@ -158,9 +156,8 @@ def label_lines_one_column(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _vector_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = deduped_lines(spark, data_dir)
-    res = run_all_columns(spark, lines, None)
-    return res.label(L.row_points(lines), NINE)
+    points = stored_rows(spark, data_dir)
+    return fit_points(points, NINE, DEFAULT_K, "all_columns").label(points, NINE)
 
 
 def farthest_members_topk(spark: SparkSession, data_dir: str, top: int = TOP_K) -> DataFrame:

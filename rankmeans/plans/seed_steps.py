@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rankmeans.functions.nearest import distance
 from rankmeans.operators import compare, lloyd, seeding
 from rankmeans.operators.selection import values_at_ranks
-from rankmeans.plans.common import DEFAULT_K, NINE, field_points, nine_field_points, run_dir
+from rankmeans.plans.common import DEFAULT_K, NINE, field_points, nine_field_points, stored_rows
 from rankmeans.plans.line_reports import JUDGED_LINES_SQL
 from rankmeans.session import keep
 
@@ -94,10 +94,8 @@ def _scalar_seeds(spark: SparkSession, data_dir: str) -> list[tuple[int, list[fl
 
 
 def _stored_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[tuple[int, list[float]]]]:
-    """Nine-number lines and their seeds; the lines are parsed once and stored, as every step reads them again."""
-    path = f"{run_dir(spark, 'nine_field_points')}/points"
-    nine_field_points(spark, data_dir).select("batch_id", "line_no", *NINE).write.parquet(path)
-    points = spark.read.parquet(path)
+    """Nine-number lines and their seeds."""
+    points = stored_rows(spark, data_dir)
     return points, [(j, c) for j, _, c in _seeds(points, NINE, DEFAULT_K, "all_columns")]
 
 
