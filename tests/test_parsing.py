@@ -140,3 +140,12 @@ def test_whole_lines_follow_the_number_rule(spark):
     for r in judged.collect():
         if len(r.fields) == 3:
             assert (r.reason is None) == r.numbers, r.fields
+
+
+def test_numbers_of_a_line_follow_the_number_rule(spark):
+    """Made-up lines: all fields cast at once are judged like each field by its pattern."""
+    fields = ["0.38", " 2.5\t", "7.4E-01", "-3", "+.5", "5.", "1\r", "", ".", "1e", "e5", "NaN", "1.5f", "2d", "0x1p3", "Infinity", "−0.5", "1 2", "1-2", "1\n", " 1", "٣"]
+    lines = [f"{f},1,x" for f in fields]
+    got = L.with_numbers(_lines(spark, lines)).select("numbers", P.to_double(F.get(P.split_fields(F.col("value")), 0)).alias("first"))
+    for r in got.collect():
+        assert r.numbers == [r.first, 1.0, None]
