@@ -114,10 +114,10 @@ def kmeans_from_seed_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_point_counts(lines: DataFrame) -> DataFrame:
     """Per batch: points available for each field index 0-8 and nine-number lines."""
-    judged = L.judge_lines(lines)
-    return judged.groupBy("batch_id").agg(
-        F.array(*[F.count_if(P.is_number(P.field_at(F.col("fields"), i))) for i in range(9)]).alias("n_field"),
-        F.count_if(F.col("reason").isNull()).alias("n_rows"),
+    numbered = lines if "numbers" in lines.columns else L.with_numbers(lines)
+    return numbered.groupBy("batch_id").agg(
+        F.array(*[F.count_if(P.fits_float(F.get("numbers", i))) for i in range(9)]).alias("n_field"),
+        F.count_if(L.is_row()).alias("n_rows"),
     )
 
 
@@ -164,7 +164,7 @@ def validate_fit_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_fit_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every valid request as its own fit, all requests of one kind together."""
-    lines = keep(L.with_fields(deduped_lines(spark, data_dir)))
+    lines = keep(L.with_numbers(deduped_lines(spark, data_dir).select("batch_id", "value")))
     seed_sets = read_table(spark, data_dir, "seed_sets")
     try:
         v = keep(_validate(read_table(spark, data_dir, "fit_requests"), batch_point_counts(lines), seed_sets))
@@ -172,9 +172,9 @@ def cluster_fit_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         one_req = ok.where(F.col("mode_norm") == "one_column").select("request_id", "batch_id", "column_index", "k", "seed_set_id")
         all_req = ok.where(F.col("mode_norm") == "all_columns").select("request_id", "batch_id", "k", "seed_set_id")
         scalar = lines.join(one_req, "batch_id").select(
-            "request_id", P.to_float(F.get("fields", F.col("column_index"))).cast("double").alias("x")
+            "request_id", P.to_float(F.split_part("value", F.lit(","), F.col("column_index") + 1)).cast("double").alias("x")
         ).where(F.col("x").isNotNull())
-        rows = L.row_points(lines.drop("fields")).join(all_req, "batch_id").select("request_id", *NINE)
+        rows = L.row_points(lines).join(all_req, "batch_id").select("request_id", *NINE)
         parts = [
             _fit_requests(scalar, ["x"], one_req, seed_sets, "one_column"),
             _fit_requests(rows, NINE, all_req, seed_sets, "all_columns"),
