@@ -139,3 +139,19 @@ def test_plusplus_seeds_are_distinct_input_points_and_repeatable(spark):
     assert len(coords) == 4 and len(set(coords)) == 4
     assert all(c in points for c in coords)
     assert first == again
+
+
+def test_rounds_of_large_groups_skip_settled_blocks(spark):
+    """Points of three groups share the rounds, which read few of them and give the clusters of single fits."""
+    rng = np.random.default_rng(5)
+    rows = [(g, float(v), float(u), 1) for g in range(3) for v, u in zip(rng.normal(g, 50, 6000), rng.normal(0, 1, 6000))]
+    df = spark.createDataFrame(rows, "group long, f0 double, f1 double, w long").cache()
+    starts = {g: [(0, [g - 60.0, 0.0]), (1, [g + 1.0, 0.0]), (2, [g + 70.0, 0.0])] for g in range(3)}
+    points = lloyd.prepare_groups(df, 2, 3)
+    fits = lloyd.iterate_many(points, 2, starts)
+    assert max(points.read) < len(rows)
+    for g, (clusters, rounds, converged) in fits.items():
+        single = lloyd.fit_points(df.where(F.col("group") == g), ["f0", "f1"], init=starts[g])
+        assert (rounds, converged) == (single.rounds, True)
+        assert [c.n_members for c in clusters] == [c.n_members for c in single.clusters]
+        assert np.allclose([c.centroid for c in clusters], [c.centroid for c in single.clusters], rtol=1e-12)
