@@ -86,6 +86,33 @@ def test_filter_reaches_the_cached_blocks(spark):
         points.unpersist()
 
 
+def test_unsorted_points_are_read_where_they_are(spark, scratch):
+    """Points that are stored already are not cached for a single round, and its clusters are the same."""
+    _parts(spark, 3).write.parquet(f"{scratch}/points")
+    stored = spark.read.parquet(f"{scratch}/points")
+    cents = [(0, [0.0, 0.5]), (1, [40.0, 0.2]), (2, [300.0, 0.9])]
+    plain, n, _ = lloyd.prepare_points(stored, ["a", "b"], collapse=False, sort=False)
+    assert n == 30_000 and not plain.frame.is_cached
+    in_order, _, _ = lloyd.prepare_points(stored, ["a", "b"], collapse=False)
+    try:
+        for start in (cents, cents[:1]):
+            assert lloyd.lloyd_round(plain, 2, start) == lloyd.lloyd_round(in_order, 2, start)
+        assert plain.read == [30_000, 30_000]
+    finally:
+        in_order.unpersist()
+
+
+@pytest.mark.parametrize("collapse", [True, "auto"])
+def test_unsorted_points_count_repeats(spark, collapse):
+    twice = _parts(spark, 3).limit(500).crossJoin(spark.range(4))
+    points, n, _ = lloyd.prepare_points(twice, ["a", "b"], collapse=collapse, sort=False)
+    try:
+        (won,) = lloyd.lloyd_round(points, 2, [(0, [0.0, 0.5])])
+        assert n == won.n_members == 2000 and points.frame.count() == 500
+    finally:
+        points.unpersist()
+
+
 def test_any_partitioning_gives_equal_bits(spark, small_dir):
     lines = nine_field_points(spark, small_dir)
     fits = [lloyd.fit_vectors(lines.repartition(n), NINE, 3) for n in (1, 7, 60)]
