@@ -46,23 +46,28 @@ def order_statistics(spark: SparkSession, data_dir: str, deciles: int = 10) -> D
 
 
 def _seeds(points: DataFrame, cols: list[str], k: int, rule: str) -> list[tuple[int, int, list[float]]]:
-    """Number, rank and coordinates of every seed, each column sorted on its own."""
+    """Number, rank and coordinates of every seed, each column sorted on its own; ``points`` are read several times."""
+    ranks = seeding.seed_ranks(_count(points), k, rule)
+    return [(j, r, list(c)) for j, (r, *c) in enumerate(zip(ranks, *values_at_ranks(points, cols, ranks), strict=True))]
+
+
+def _kept_seeds(points: DataFrame, cols: list[str], k: int, rule: str) -> list[tuple[int, int, list[float]]]:
+    """The same for points that are not stored yet."""
     points = keep(points.select(*cols))
     try:
-        ranks = seeding.seed_ranks(_count(points), k, rule)
-        return [(j, r, list(c)) for j, (r, *c) in enumerate(zip(ranks, *values_at_ranks(points, cols, ranks), strict=True))]
+        return _seeds(points, cols, k, rule)
     finally:
         points.unpersist()
 
 
 def scalar_seed_table(spark: SparkSession, points: DataFrame, k: int = DEFAULT_K, rule: str = "one_column") -> DataFrame:
     """``seed_no, rank, value`` of the one-column seeds of ``points.x``."""
-    return spark.createDataFrame([(j, r, c[0]) for j, r, c in _seeds(points, ["x"], k, rule)], "seed_no int, rank bigint, value double")
+    return spark.createDataFrame([(j, r, c[0]) for j, r, c in _kept_seeds(points, ["x"], k, rule)], "seed_no int, rank bigint, value double")
 
 
 def vector_seed_table(spark: SparkSession, points: DataFrame, cols: list[str], k: int = DEFAULT_K, rule: str = "all_columns") -> DataFrame:
     """``seed_no, rank, centroid`` of the all-columns seeds, each column sorted on its own."""
-    return spark.createDataFrame(_seeds(points, cols, k, rule), "seed_no int, rank bigint, centroid array<double>")
+    return spark.createDataFrame(_kept_seeds(points, cols, k, rule), "seed_no int, rank bigint, centroid array<double>")
 
 
 def seed_scalar(spark: SparkSession, data_dir: str) -> DataFrame:

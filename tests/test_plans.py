@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from rankmeans.operators import lloyd
+from rankmeans.plans import seed_steps
 from rankmeans.plans.common import current_records, deduped_lines, nine_field_points
 from rankmeans.sources import records as R
 
@@ -35,3 +36,10 @@ def test_record_fit_reads_only_needed_columns(spark, small_dir):
     df = R.eval_points(current_records(spark, small_dir, ["unit_id", "eval_score", "left_flag"]))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "pay_band" not in plan and "monthly_hours" not in plan
+
+
+def test_seeds_do_not_cache_stored_rows_again(spark, small_dir, monkeypatch):
+    cached = []
+    monkeypatch.setattr(seed_steps, "keep", lambda df: cached.append(df) or df)
+    assert seed_steps.assign_vector(spark, small_dir).count() > 0
+    assert not cached
