@@ -63,8 +63,10 @@ def test_fits_that_share_points_skip_settled_blocks(spark):
         points.unpersist()
 
 
-def test_wide_points_fit_like_narrow_ones(spark):
+def test_wide_points_fit_like_narrow_ones(spark, monkeypatch):
     """Columns without spread do not change a fit, though many of them are summed up in another way."""
+    # Spark samples the borders between sorted tasks anew for each fit; a single task has equal blocks in both.
+    monkeypatch.setattr(lloyd, "ROWS_PER_TASK", 30_000)
     df = _parts(spark, 4)
     narrow = lloyd.fit_vectors(df, ["a", "b"], 4)
     wide = lloyd.fit_vectors(df, ["a", "b", *[F.lit(0.0)] * blocks.WIDE], 4)
